@@ -249,3 +249,18 @@ def rejection_drift(spark: SparkSession, source_dir: str, n: int = 7, threshold:
     from lakeledger.operators.drift import rejection_drift as drift
 
     return drift(Layers(spark, source_dir).raw("mouvements"), n, threshold)
+
+
+# ---------------------------------------------------------------- alerts
+
+
+def burst_activity_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from lakeledger.operators.alerts import burst_activity_alerts as bursts
+
+    return bursts(Layers(spark, source_dir).fact_transactions())
+
+
+def high_amount_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from lakeledger.operators.alerts import high_amount_alerts as high
+
+    return high(Layers(spark, source_dir).fact_transactions())
