@@ -18,14 +18,19 @@ LAYERS = ("bronze", "silver", "gold")
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints.
 
-    Raises when the session has none: jobs that cut lineage or store state
-    must run on storage that every executor sees.
+    Jobs that cut lineage or keep stream state need storage every executor
+    sees.  The session's ``spark.checkpoint.dir`` is used; only when it is
+    unset does the job fall back to a folder in the session's warehouse
+    (``spark.sql.warehouse.dir``, itself shared storage on a cluster) and
+    register it as the checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set on this session")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_checkpoints"
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
