@@ -184,3 +184,19 @@ def kpi_alertes_fraude(alertes: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("nb_alertes"))
         .select("type_alerte", "niveau_risque", "nb_alertes", "jour")
     )
+
+
+def table_census(tables: dict[str, DataFrame]) -> DataFrame:
+    """One labelled row per table: ``t`` its name and ``n`` its row count.
+
+    Each count is a global aggregate with a map-side partial count, so only
+    one number per partition crosses the network whatever the table size.
+    """
+    rows = [
+        df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), F.col("n").cast("bigint"))
+        for name, df in tables.items()
+    ]
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    return out

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeledger.operators import models
 from lakeledger.plans.layers import AS_OF, Layers
 
 
@@ -41,3 +42,21 @@ def kpi_croissance_clients(spark: SparkSession, source_dir: str, as_of=AS_OF) ->
 
 def kpi_alertes_fraude(spark: SparkSession, source_dir: str) -> DataFrame:
     return Layers(spark, source_dir).kpi_alertes_fraude()
+
+
+CENSUS_TABLES = (
+    "dim_clients",
+    "dim_comptes",
+    "fact_transactions",
+    "fact_paiements",
+    "fact_virements",
+    "kpi_alertes_fraude",
+    "kpi_croissance_clients",
+    "kpi_revenus_mensuels",
+)
+
+
+def table_census(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of the eight gold tables other than the calendar."""
+    models_by_name = Layers(spark, source_dir).gold()
+    return models.table_census({t: models_by_name[t] for t in CENSUS_TABLES})
