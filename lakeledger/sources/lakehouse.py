@@ -34,6 +34,12 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the storage it names (any Hadoop file system)."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath))
+
+
 def fresh_folder(spark: SparkSession, prefix: str) -> str:
     """A new, unused folder under the session's shared root."""
     return f"{shared_root(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"
@@ -61,10 +67,7 @@ class Lakehouse:
         return self.spark.read.parquet(self.path(layer, table))
 
     def exists(self, layer: str, table: str) -> bool:
-        jvm = self.spark._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(layer, table))
-        fs = hpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath))
+        return path_exists(self.spark, self.path(layer, table))
 
     def publish_view(self, df: DataFrame, name: str) -> None:
         """Publish a model without storing it, as a session view."""

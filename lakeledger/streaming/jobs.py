@@ -18,7 +18,7 @@ from lakeledger.operators import alerts
 from lakeledger.operators.cleaning import clean_comptes
 from lakeledger.session import configure
 from lakeledger.sources.files import read_source
-from lakeledger.sources.lakehouse import fresh_folder
+from lakeledger.sources.lakehouse import fresh_folder, path_exists
 from lakeledger.streaming import landing, transactions
 from lakeledger.streaming.landing import read_events, read_landed, write_batch
 
@@ -149,7 +149,6 @@ def stream_unseen_phone_alerts(spark: SparkSession, source_dir: str, root: str |
         .start()
     )
     _await(q)
-    try:
+    if path_exists(spark, target):
         return read_landed(spark, target)
-    except Exception:
-        return spark.createDataFrame([], ALERT_SCHEMA)
+    return spark.createDataFrame([], ALERT_SCHEMA)

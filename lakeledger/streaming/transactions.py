@@ -28,6 +28,7 @@ from lakeledger.operators.alerts import burst_windows, high_amount_alerts
 from lakeledger.operators.cleaning import Require, mouvements_cleaner
 from lakeledger.operators.dedup import dedup_by_key
 from lakeledger.session import configure
+from lakeledger.sources.lakehouse import path_exists
 from lakeledger.streaming.landing import BATCH_COL, read_events, read_landed, write_batch
 
 SILVER = "silver_mouvements"
@@ -64,12 +65,9 @@ def transaction_batch(root: str, comptes: DataFrame) -> Callable[[DataFrame, int
         spark = batch.sparkSession
         fresh = dedup_by_key(_filtered(batch), ["reference"], ["transaction_id"])
         silver_path = f"{root}/{SILVER}"
-        try:
+        if path_exists(spark, silver_path):
             earlier = spark.read.parquet(silver_path).filter(F.col(BATCH_COL) < batch_id).select("reference")
             fresh = fresh.join(earlier, fresh["reference"].eqNullSafe(earlier["reference"]), "left_anti")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
         cleaned = models.fact_transactions(fresh, owners).persist()
         write_batch(cleaned, silver_path, batch_id)
         write_batch(hourly_partials(cleaned), f"{root}/{HOURLY}", batch_id)
