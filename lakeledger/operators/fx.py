@@ -17,7 +17,8 @@ from lakeledger.functions.columns import utc_date
 BASE = "XOF"
 # Preference among two rates published the same day: the central bank first.
 SOURCE_PREFERENCE = ("BCEAO", "MARCHE")
-BROADCAST_MAX_ROWS = 5_000_000
+# About 60 bytes per (currency, day) row: at most ~60 MB on every executor.
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def daily_rates(rates: DataFrame, until_col_df: DataFrame, base: str = BASE) -> DataFrame:

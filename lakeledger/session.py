@@ -5,10 +5,27 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
+# Runtime re-planning the jobs rely on at scale, applied only where the
+# session leaves them unset: adaptive execution coalesces small shuffle
+# partitions and splits a skewed join partition (one account or terminal can
+# carry a large share of all rows) into several tasks.
+ADAPTIVE_DEFAULTS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+}
+
+
 def configure(spark: SparkSession) -> SparkSession:
-    """Fix the session time zone to UTC: months, days and hours are UTC calendar units."""
+    """Fix the session time zone to UTC and enable adaptive execution where unset.
+
+    Months, days and hours are UTC calendar units.
+    """
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for key, value in ADAPTIVE_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 
