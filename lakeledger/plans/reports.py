@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeledger.operators import analytics, banking, dashboards, fx, graph, integrity, ledger, quality
+from lakeledger.plans import silver
 from lakeledger.plans.layers import AS_OF, Layers
 from lakeledger.schemas import SOURCE_TABLES
 
@@ -86,6 +87,26 @@ def transfer_counterparties(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.transfer_counterparties(Layers(spark, source_dir).clean("virements"))
 
 
+# Reference SQL (DuckDB) for per-account completed transfer flows.
+TRANSFER_COUNTERPARTIES_SQL = f"""
+WITH v AS (SELECT * FROM ({silver.CLEAN_VIREMENTS_SQL}) WHERE statut = 'COMPLETEE'),
+out_flow AS (
+    SELECT compte_source_id AS compte_id, count(*) AS n, sum(montant) AS m
+    FROM v WHERE compte_source_id IS NOT NULL GROUP BY 1
+), in_flow AS (
+    SELECT compte_destinataire_id AS compte_id, count(*) AS n, sum(montant) AS m
+    FROM v WHERE compte_destinataire_id IS NOT NULL GROUP BY 1
+)
+SELECT compte_id,
+       coalesce(o.n, 0) AS nb_sortants,
+       CAST(coalesce(o.m, 0) AS DECIMAL(25, 2)) AS montant_sortant,
+       coalesce(i.n, 0) AS nb_entrants,
+       CAST(coalesce(i.m, 0) AS DECIMAL(25, 2)) AS montant_entrant,
+       CAST(coalesce(i.m, 0) - coalesce(o.m, 0) AS DECIMAL(26, 2)) AS solde_net
+FROM out_flow o FULL JOIN in_flow i USING (compte_id)
+"""
+
+
 def approx_daily_active_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.approx_daily_active_accounts(Layers(spark, source_dir).raw("mouvements"))
 
@@ -132,15 +153,57 @@ def card_limit_breaches(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.card_limit_breaches(lay.distinct("paiements"), lay.distinct("operations_atm"), lay.raw("cartes"))
 
 
+# Reference SQL (DuckDB) for the card-day spending check.
+CARD_LIMIT_BREACHES_SQL = """
+WITH spend AS (
+    SELECT carte_id, CAST(timezone('UTC', date_paiement) AS DATE) AS jour, montant
+    FROM (SELECT DISTINCT * FROM paiements)
+    WHERE statut = 'COMPLETEE' AND carte_id IS NOT NULL
+    UNION ALL
+    SELECT carte_id, CAST(timezone('UTC', date_operation) AS DATE) AS jour, montant
+    FROM (SELECT DISTINCT * FROM operations_atm)
+    WHERE statut = 'COMPLETEE' AND carte_id IS NOT NULL AND type_operation = 'RETRAIT'
+), per_day AS (
+    SELECT carte_id, jour, sum(montant) AS montant_jour FROM spend GROUP BY carte_id, jour
+)
+SELECT d.carte_id, d.jour, CAST(d.montant_jour AS DECIMAL(25, 2)) AS montant_jour, c.limite_quotidienne
+FROM per_day d JOIN cartes c ON d.carte_id = c.carte_id
+WHERE c.limite_quotidienne IS NOT NULL AND d.montant_jour > c.limite_quotidienne
+"""
+
+
 def overdraft_breaches(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.overdraft_breaches(Layers(spark, source_dir).raw("comptes"))
 
 
+# Reference SQL (DuckDB) for the overdraft check.
+OVERDRAFT_BREACHES_SQL = """
+SELECT compte_id, client_id, solde, decouvert_autorise,
+       CAST(-decouvert_autorise - solde AS DECIMAL(16, 2)) AS depassement
+FROM comptes
+WHERE solde IS NOT NULL AND decouvert_autorise IS NOT NULL AND solde < -decouvert_autorise
+"""
+
+
 def dormant_accounts(spark: SparkSession, source_dir: str, as_of=AS_OF_TS) -> DataFrame:
     lay = Layers(spark, source_dir)
     return analytics.dormant_accounts(lay.dim_comptes(), lay.raw("mouvements"), as_of)
 
 
+# Reference SQL (DuckDB) for dormant accounts at the default reference date.
+DORMANT_ACCOUNTS_SQL = f"""
+WITH latest AS (
+    SELECT compte_id, max(date_transaction) AS derniere_operation
+    FROM mouvements WHERE date_transaction IS NOT NULL GROUP BY compte_id
+)
+SELECT d.compte_id, d.client_id, l.derniere_operation
+FROM ({silver.CLEAN_COMPTES_SQL}) d LEFT JOIN latest l ON d.compte_id = l.compte_id
+WHERE d.est_actif
+  AND (l.derniere_operation IS NULL
+       OR l.derniere_operation < TIMESTAMPTZ '2025-09-01 00:00:00+00' - INTERVAL 180 DAY)
+"""
+
+
 def client_identity_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.client_identity_duplicates(Layers(spark, source_dir).raw("titulaires"))
 
@@ -168,6 +231,17 @@ def loan_portfolio_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return banking.loan_portfolio_summary(Layers(spark, source_dir).clean("credits"))
 
 
+# Reference SQL (DuckDB) for the loan book summary.
+LOAN_PORTFOLIO_SUMMARY_SQL = f"""
+SELECT type_credit, statut, count(*) AS nb_credits,
+       CAST(sum(montant) AS DECIMAL(25, 2)) AS montant_total,
+       CAST(sum(solde_restant) AS DECIMAL(25, 2)) AS encours_total,
+       CAST(round(avg(taux_interet), 6) AS DECIMAL(9, 6)) AS taux_moyen
+FROM ({silver.CLEAN_CREDITS_SQL})
+GROUP BY type_credit, statut
+"""
+
+
 def card_holders(spark: SparkSession, source_dir: str) -> DataFrame:
     lay = Layers(spark, source_dir)
     return banking.card_holders(lay.raw("cartes"), lay.raw("comptes"), lay.raw("titulaires"))
