@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeledger.operators import analytics, banking, dashboards, fx, graph, integrity, ledger, quality
+from lakeledger.plans import gold as gold_sql
 from lakeledger.plans import silver
 from lakeledger.plans.layers import AS_OF, Layers
 from lakeledger.schemas import SOURCE_TABLES
@@ -54,6 +55,22 @@ def top_clients_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.top_clients_monthly(Layers(spark, source_dir).fact_transactions())
 
 
+# Reference SQL (DuckDB) for each month's ten largest clients.
+TOP_CLIENTS_MONTHLY_SQL = f"""
+WITH per_client AS (
+    SELECT timezone('UTC', date_trunc('month', timezone('UTC', date_transaction))) AS mois, client_id, sum(montant) AS montant_total
+    FROM ({gold_sql.FACT_TRANSACTIONS_SQL})
+    WHERE client_id IS NOT NULL
+    GROUP BY 1, 2
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY mois ORDER BY montant_total DESC, client_id) AS rang
+    FROM per_client
+)
+SELECT mois, CAST(rang AS INTEGER) AS rang, client_id, CAST(montant_total AS DECIMAL(25, 2)) AS montant_total
+FROM ranked WHERE rang <= 10
+"""
+
+
 def merchant_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.merchant_ranking(Layers(spark, source_dir).fact_paiements())
 
@@ -62,10 +79,38 @@ def transfer_latency_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.transfer_latency_stats(Layers(spark, source_dir).clean("virements"))
 
 
+# Reference SQL (DuckDB) for monthly transfer execution delays, in hours.
+TRANSFER_LATENCY_STATS_SQL = f"""
+WITH executed AS (
+    SELECT timezone('UTC', date_trunc('month', timezone('UTC', date_virement))) AS mois, est_international,
+           (epoch_us(date_execution) - epoch_us(date_virement)) / 3600e6 AS heures
+    FROM ({silver.CLEAN_VIREMENTS_SQL})
+    WHERE date_execution IS NOT NULL
+)
+SELECT mois, est_international, count(*) AS nb_virements,
+       avg(heures) AS delai_moyen_heures, max(heures) AS delai_max_heures
+FROM executed GROUP BY 1, 2
+"""
+
+
 def alert_resolution_times(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.alert_resolution_times(Layers(spark, source_dir).clean("alertes_fraude"))
 
 
+# Reference SQL (DuckDB) for fraud alert closing times, in hours.
+ALERT_RESOLUTION_TIMES_SQL = f"""
+WITH closed AS (
+    SELECT type_alerte, niveau_risque, statut,
+           (epoch_us(date_resolution) - epoch_us(date_alerte)) / 3600e6 AS heures
+    FROM ({silver.CLEAN_ALERTES_FRAUDE_SQL})
+    WHERE statut IN ('RESOLUE', 'IGNOREE') AND date_resolution IS NOT NULL
+)
+SELECT type_alerte, niveau_risque, statut, count(*) AS nb_alertes,
+       avg(heures) AS heures_moyennes, max(heures) AS heures_max
+FROM closed GROUP BY 1, 2, 3
+"""
+
+
 def alert_transaction_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     lay = Layers(spark, source_dir)
     return analytics.alert_transaction_reconciliation(lay.clean("alertes_fraude"), lay.raw("mouvements"))
@@ -75,10 +120,33 @@ def atm_terminal_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.atm_terminal_activity(Layers(spark, source_dir).distinct("operations_atm"))
 
 
+# Reference SQL (DuckDB) for monthly ATM terminal activity.
+ATM_TERMINAL_ACTIVITY_SQL = """
+SELECT code_atm, timezone('UTC', date_trunc('month', timezone('UTC', date_operation))) AS mois,
+       count(*) AS nb_operations,
+       count(*) FILTER (WHERE type_operation = 'RETRAIT') AS nb_retraits,
+       count(*) FILTER (WHERE type_operation = 'DEPOT') AS nb_depots,
+       count(*) FILTER (WHERE type_operation = 'CONSULTATION') AS nb_consultations,
+       CAST(coalesce(sum(montant) FILTER (WHERE type_operation = 'RETRAIT'), 0) AS DECIMAL(25, 2)) AS montant_retraits
+FROM (SELECT DISTINCT * FROM operations_atm)
+GROUP BY 1, 2
+"""
+
+
 def mobile_usage_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.mobile_usage_summary(Layers(spark, source_dir).clean("mobile_banking"))
 
 
+# Reference SQL (DuckDB) for monthly mobile banking usage.
+MOBILE_USAGE_SUMMARY_SQL = f"""
+SELECT timezone('UTC', date_trunc('month', timezone('UTC', date_operation))) AS mois, type_operation, statut,
+       count(*) AS nb_operations, count(DISTINCT client_id) AS nb_clients,
+       CAST(sum(montant) AS DECIMAL(25, 2)) AS montant_total
+FROM ({silver.CLEAN_MOBILE_BANKING_SQL})
+GROUP BY 1, 2, 3
+"""
+
+
 def amount_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.amount_outliers(Layers(spark, source_dir).fact_transactions())
 
@@ -132,6 +200,34 @@ def monthly_account_statement(spark: SparkSession, source_dir: str) -> DataFrame
     return ledger.monthly_account_statement(Layers(spark, source_dir).raw("mouvements"))
 
 
+# Reference SQL (DuckDB) for monthly account statements.
+MONTHLY_ACCOUNT_STATEMENT_SQL = """
+WITH posted AS (
+    SELECT compte_id, timezone('UTC', date_trunc('month', timezone('UTC', date_transaction))) AS mois, montant
+    FROM (SELECT DISTINCT * FROM mouvements)
+    WHERE statut = 'COMPLETEE' AND compte_id IS NOT NULL AND date_transaction IS NOT NULL
+), months AS (
+    SELECT compte_id, mois,
+           coalesce(sum(montant) FILTER (WHERE montant > 0), 0) AS credits,
+           coalesce(sum(montant) FILTER (WHERE montant < 0), 0) AS debits,
+           coalesce(sum(montant), 0) AS net,
+           count(*) AS n
+    FROM posted GROUP BY 1, 2
+), opened AS (
+    SELECT *, coalesce(sum(net) OVER (PARTITION BY compte_id ORDER BY mois
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS ouverture
+    FROM months
+)
+SELECT compte_id, mois,
+       CAST(ouverture AS DECIMAL(25, 2)) AS solde_ouverture,
+       CAST(credits AS DECIMAL(25, 2)) AS total_credits,
+       CAST(debits AS DECIMAL(25, 2)) AS total_debits,
+       CAST(ouverture + credits + debits AS DECIMAL(25, 2)) AS solde_cloture,
+       n AS nb_mouvements
+FROM opened
+"""
+
+
 def velocity_features_24h(spark: SparkSession, source_dir: str) -> DataFrame:
     return ledger.velocity_features_24h(Layers(spark, source_dir).fact_transactions())
 

@@ -14,6 +14,12 @@ CASES = [
     (reports.loan_portfolio_summary, reports.LOAN_PORTFOLIO_SUMMARY_SQL),
     (reports.transfer_counterparties, reports.TRANSFER_COUNTERPARTIES_SQL),
     (reports.card_limit_breaches, reports.CARD_LIMIT_BREACHES_SQL),
+    (reports.top_clients_monthly, reports.TOP_CLIENTS_MONTHLY_SQL),
+    (reports.atm_terminal_activity, reports.ATM_TERMINAL_ACTIVITY_SQL),
+    (reports.mobile_usage_summary, reports.MOBILE_USAGE_SUMMARY_SQL),
+    (reports.alert_resolution_times, reports.ALERT_RESOLUTION_TIMES_SQL),
+    (reports.transfer_latency_stats, reports.TRANSFER_LATENCY_STATS_SQL),
+    (reports.monthly_account_statement, reports.MONTHLY_ACCOUNT_STATEMENT_SQL),
 ]
 
 
