@@ -246,7 +246,7 @@ def dormant_accounts(dim_comptes: DataFrame, mouvements: DataFrame, as_of=dt.dat
 
 def client_identity_duplicates(titulaires: DataFrame) -> DataFrame:
     """Clients sharing an e-mail once case and surrounding blanks are ignored."""
-    norm = F.lower(F.trim(F.col("email")))
+    norm = F.lower(F.regexp_replace(F.col("email"), r"^\s+|\s+$", ""))
     ids = (
         titulaires.select(norm.alias("email_norm"), "client_id")
         .filter(F.col("email_norm").isNotNull() & (F.col("email_norm") != ""))

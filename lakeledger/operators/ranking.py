@@ -42,6 +42,10 @@ def global_rank_desc(df: DataFrame, value_col: str, rank_col: str = "rang", rang
     ranked = (
         bucketed.withColumn("__before", F.coalesce(F.sum("__n").over(within), F.lit(0)))
         .join(F.broadcast(above), "__b")
-        .select(value_col, (F.lit(1) + F.col("__above") + F.col("__before")).cast("int").alias(rank_col))
+        .select(
+            F.col(value_col).alias("__rv"),
+            (F.lit(1) + F.col("__above") + F.col("__before")).cast("int").alias(rank_col),
+        )
     )
-    return df.join(ranked, df[value_col].eqNullSafe(ranked[value_col]), "left").drop(ranked[value_col])
+    joined = df.join(ranked, F.col(value_col).eqNullSafe(F.col("__rv")), "left")
+    return joined.select(*df.columns, rank_col)

@@ -75,6 +75,23 @@ def merchant_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.merchant_ranking(Layers(spark, source_dir).fact_paiements())
 
 
+# Reference SQL (DuckDB) for the merchant ranking.
+MERCHANT_RANKING_SQL = f"""
+WITH p AS (
+    SELECT lower(regexp_replace(regexp_replace(beneficiaire, '\s+', ' ', 'g'), '^ | $', '', 'g')) AS marchand,
+           montant, carte_id
+    FROM ({gold_sql.FACT_PAIEMENTS_SQL}) WHERE statut = 'COMPLETEE'
+), per_merchant AS (
+    SELECT marchand, count(*) AS nb_paiements, sum(montant) AS montant_total,
+           count(DISTINCT carte_id) AS nb_cartes
+    FROM p GROUP BY marchand
+)
+SELECT marchand, nb_paiements, CAST(montant_total AS DECIMAL(25, 2)) AS montant_total, nb_cartes,
+       CAST(rank() OVER (ORDER BY montant_total DESC) AS INTEGER) AS rang
+FROM per_merchant
+"""
+
+
 def transfer_latency_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.transfer_latency_stats(Layers(spark, source_dir).clean("virements"))
 
@@ -151,6 +168,20 @@ def amount_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.amount_outliers(Layers(spark, source_dir).fact_transactions())
 
 
+# Reference SQL (DuckDB) for per-account three-sigma outliers.
+AMOUNT_OUTLIERS_SQL = f"""
+WITH f AS (SELECT * FROM ({gold_sql.FACT_TRANSACTIONS_SQL}) WHERE compte_id IS NOT NULL),
+stats AS (
+    SELECT compte_id, count(*) AS n, avg(montant) AS moyenne, stddev_pop(montant) AS ecart_type
+    FROM f GROUP BY compte_id
+)
+SELECT f.transaction_id, f.compte_id, f.montant, s.moyenne, s.ecart_type,
+       (f.montant - s.moyenne) / s.ecart_type AS z
+FROM f JOIN stats s ON f.compte_id = s.compte_id
+WHERE s.n >= 10 AND s.ecart_type > 0 AND abs(f.montant - s.moyenne) > 3 * s.ecart_type
+"""
+
+
 def transfer_counterparties(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.transfer_counterparties(Layers(spark, source_dir).clean("virements"))
 
@@ -196,6 +227,16 @@ def account_running_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     return ledger.account_running_balance(Layers(spark, source_dir).raw("mouvements"))
 
 
+# Reference SQL (DuckDB) for running ledger balances.
+ACCOUNT_RUNNING_BALANCE_SQL = """
+SELECT transaction_id, compte_id, date_transaction, montant,
+       CAST(sum(montant) OVER (PARTITION BY compte_id ORDER BY date_transaction, transaction_id
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(25, 2)) AS solde_cumule
+FROM (SELECT DISTINCT transaction_id, compte_id, date_transaction, montant FROM mouvements
+      WHERE statut = 'COMPLETEE' AND compte_id IS NOT NULL AND date_transaction IS NOT NULL)
+"""
+
+
 def monthly_account_statement(spark: SparkSession, source_dir: str) -> DataFrame:
     return ledger.monthly_account_statement(Layers(spark, source_dir).raw("mouvements"))
 
@@ -232,6 +273,22 @@ def velocity_features_24h(spark: SparkSession, source_dir: str) -> DataFrame:
     return ledger.velocity_features_24h(Layers(spark, source_dir).fact_transactions())
 
 
+# Reference SQL (DuckDB) for 24-hour velocity, as a brute-force self-join.
+VELOCITY_FEATURES_24H_SQL = f"""
+WITH f AS (
+    SELECT row_number() OVER () AS rid, transaction_id, compte_id, date_transaction, montant
+    FROM ({gold_sql.FACT_TRANSACTIONS_SQL}) WHERE compte_id IS NOT NULL
+)
+SELECT a.transaction_id, a.compte_id, a.date_transaction, count(*) AS nb_24h,
+       CAST(sum(b.montant) AS DECIMAL(25, 2)) AS montant_24h
+FROM f a JOIN f b
+  ON a.compte_id = b.compte_id
+ AND b.date_transaction > a.date_transaction - INTERVAL 24 HOURS
+ AND b.date_transaction <= a.date_transaction
+GROUP BY a.rid, a.transaction_id, a.compte_id, a.date_transaction
+"""
+
+
 def client_360(spark: SparkSession, source_dir: str) -> DataFrame:
     lay = Layers(spark, source_dir)
     return analytics.client_360(
@@ -304,10 +361,35 @@ def client_identity_duplicates(spark: SparkSession, source_dir: str) -> DataFram
     return analytics.client_identity_duplicates(Layers(spark, source_dir).raw("titulaires"))
 
 
+# Reference SQL (DuckDB) for clients sharing a normalised e-mail.
+CLIENT_IDENTITY_DUPLICATES_SQL = """
+WITH e AS (
+    SELECT DISTINCT lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS email_norm, client_id
+    FROM titulaires WHERE client_id IS NOT NULL
+)
+SELECT email_norm, list_sort(list(client_id)) AS client_ids, count(*) AS nb_clients
+FROM e WHERE email_norm IS NOT NULL AND email_norm <> ''
+GROUP BY email_norm HAVING count(*) >= 2
+"""
+
+
 def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.late_arrival_report(Layers(spark, source_dir).distinct("mouvements"))
 
 
+# Reference SQL (DuckDB) for arrival lateness per arrival day.
+LATE_ARRIVAL_REPORT_SQL = """
+WITH m AS (
+    SELECT CAST(timezone('UTC', date_creation) AS DATE) AS arrival_date,
+           (epoch_us(date_creation) - epoch_us(date_transaction)) / 3600e6 AS retard
+    FROM (SELECT DISTINCT * FROM mouvements) WHERE date_transaction IS NOT NULL
+)
+SELECT arrival_date, count(*) AS nb_lignes, count(*) FILTER (WHERE retard > 24) AS nb_late,
+       max(retard) AS max_retard_heures
+FROM m GROUP BY arrival_date
+"""
+
+
 # ---------------------------------------------------------------- loans and cards
 
 

@@ -20,6 +20,12 @@ CASES = [
     (reports.alert_resolution_times, reports.ALERT_RESOLUTION_TIMES_SQL),
     (reports.transfer_latency_stats, reports.TRANSFER_LATENCY_STATS_SQL),
     (reports.monthly_account_statement, reports.MONTHLY_ACCOUNT_STATEMENT_SQL),
+    (reports.account_running_balance, reports.ACCOUNT_RUNNING_BALANCE_SQL),
+    (reports.velocity_features_24h, reports.VELOCITY_FEATURES_24H_SQL),
+    (reports.amount_outliers, reports.AMOUNT_OUTLIERS_SQL),
+    (reports.merchant_ranking, reports.MERCHANT_RANKING_SQL),
+    (reports.late_arrival_report, reports.LATE_ARRIVAL_REPORT_SQL),
+    (reports.client_identity_duplicates, reports.CLIENT_IDENTITY_DUPLICATES_SQL),
 ]
 
 
