@@ -133,6 +133,28 @@ def alert_transaction_reconciliation(spark: SparkSession, source_dir: str) -> Da
     return analytics.alert_transaction_reconciliation(lay.clean("alertes_fraude"), lay.raw("mouvements"))
 
 
+# Reference SQL (DuckDB) for the alert and suspicion-flag reconciliation.
+ALERT_TRANSACTION_RECONCILIATION_SQL = f"""
+WITH a AS ({silver.CLEAN_ALERTES_FRAUDE_SQL}),
+flags AS (
+    SELECT transaction_id, coalesce(bool_or(est_suspecte), false) AS susp
+    FROM (SELECT DISTINCT * FROM mouvements) WHERE transaction_id IS NOT NULL GROUP BY transaction_id
+),
+matched AS (
+    SELECT f.transaction_id IS NOT NULL AS known, coalesce(f.susp, false) AS susp
+    FROM a LEFT JOIN flags f ON a.transaction_id = f.transaction_id
+)
+SELECT 'alerte_sans_transaction' AS categorie, count(*) FILTER (WHERE NOT known) AS nb FROM matched
+UNION ALL
+SELECT 'alerte_transaction_suspecte', count(*) FILTER (WHERE known AND susp) FROM matched
+UNION ALL
+SELECT 'alerte_transaction_non_suspecte', count(*) FILTER (WHERE known AND NOT susp) FROM matched
+UNION ALL
+SELECT 'suspecte_sans_alerte', count(*) FROM flags f
+WHERE f.susp AND NOT EXISTS (SELECT 1 FROM a WHERE a.transaction_id = f.transaction_id)
+"""
+
+
 def atm_terminal_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.atm_terminal_activity(Layers(spark, source_dir).distinct("operations_atm"))
 
@@ -223,6 +245,33 @@ def fx_to_xof(spark: SparkSession, source_dir: str) -> DataFrame:
     return fx.fx_to_xof(lay.fact_transactions(), lay.clean("taux_change"))
 
 
+# Reference SQL (DuckDB) for the XOF conversion, with an as-of join on the
+# best rate of each (currency, day).
+FX_TO_XOF_SQL = f"""
+WITH f AS (
+    SELECT transaction_id, devise, montant, upper(trim(devise)) AS code,
+           CAST(timezone('UTC', date_transaction) AS DATE) AS jour
+    FROM ({gold_sql.FACT_TRANSACTIONS_SQL})
+), rates AS (
+    SELECT devise_source AS code, date_taux, taux,
+           row_number() OVER (PARTITION BY devise_source, date_taux
+                              ORDER BY CASE source WHEN 'BCEAO' THEN 0 WHEN 'MARCHE' THEN 1 ELSE 2 END,
+                                       taux_change_id) AS pref
+    FROM ({silver.CLEAN_TAUX_CHANGE_SQL})
+    WHERE devise_cible = 'XOF' AND devise_source <> 'XOF' AND date_taux IS NOT NULL
+), best AS (SELECT code, date_taux, taux FROM rates WHERE pref = 1),
+converted AS (
+    SELECT f.transaction_id, f.devise, f.code, f.montant, b.taux, b.date_taux
+    FROM f ASOF LEFT JOIN best b ON f.code = b.code AND f.jour >= b.date_taux
+)
+SELECT transaction_id, devise,
+       CAST(CASE WHEN code = 'XOF' THEN 1 ELSE taux END AS DECIMAL(15, 6)) AS taux,
+       CASE WHEN code = 'XOF' THEN NULL ELSE date_taux END AS date_taux,
+       CAST(CASE WHEN code = 'XOF' THEN montant ELSE round_even(montant * taux, 2) END AS DECIMAL(22, 2)) AS montant_xof
+FROM converted
+"""
+
+
 def account_running_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     return ledger.account_running_balance(Layers(spark, source_dir).raw("mouvements"))
 
@@ -301,6 +350,35 @@ def client_360(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+# Reference SQL (DuckDB) for the client profile.
+CLIENT_360_SQL = f"""
+WITH co AS ({silver.CLEAN_COMPTES_SQL}),
+accounts AS (SELECT client_id, count(*) AS n, sum(solde) AS s FROM co GROUP BY client_id),
+cards AS (
+    SELECT co.client_id, count(*) AS n
+    FROM ({silver.CLEAN_CARTES_SQL}) ca JOIN co ON ca.compte_id = co.compte_id GROUP BY co.client_id
+),
+tx AS (SELECT client_id, count(*) AS n, sum(montant) AS s FROM ({gold_sql.FACT_TRANSACTIONS_SQL}) GROUP BY client_id),
+loans AS (SELECT client_id, count(*) AS n, sum(solde_restant) AS s FROM ({silver.CLEAN_CREDITS_SQL}) GROUP BY client_id),
+alerts AS (SELECT client_id, count(*) AS n FROM ({silver.CLEAN_ALERTES_FRAUDE_SQL}) GROUP BY client_id)
+SELECT c.client_id,
+       coalesce(accounts.n, 0) AS nb_comptes,
+       CAST(coalesce(accounts.s, 0) AS DECIMAL(25, 2)) AS solde_total,
+       coalesce(cards.n, 0) AS nb_cartes,
+       coalesce(tx.n, 0) AS nb_transactions,
+       CAST(coalesce(tx.s, 0) AS DECIMAL(25, 2)) AS montant_transactions,
+       coalesce(loans.n, 0) AS nb_credits,
+       CAST(coalesce(loans.s, 0) AS DECIMAL(25, 2)) AS encours_credits,
+       coalesce(alerts.n, 0) AS nb_alertes
+FROM ({gold_sql.DIM_CLIENTS_SQL}) c
+LEFT JOIN accounts ON c.client_id = accounts.client_id
+LEFT JOIN cards ON c.client_id = cards.client_id
+LEFT JOIN tx ON c.client_id = tx.client_id
+LEFT JOIN loans ON c.client_id = loans.client_id
+LEFT JOIN alerts ON c.client_id = alerts.client_id
+"""
+
+
 def card_limit_breaches(spark: SparkSession, source_dir: str) -> DataFrame:
     lay = Layers(spark, source_dir)
     return analytics.card_limit_breaches(lay.distinct("paiements"), lay.distinct("operations_atm"), lay.raw("cartes"))
@@ -442,6 +520,16 @@ def masked_card_export(spark: SparkSession, source_dir: str, as_of=AS_OF) -> Dat
     return masked_cards(Layers(spark, source_dir, as_of).clean("cartes"))
 
 
+# Reference SQL (DuckDB) for the masked card export.
+MASKED_CARD_EXPORT_SQL = f"""
+SELECT carte_id, compte_id,
+       repeat('*', greatest(length(numero_carte) - 4, 0)) || right(numero_carte, 4) AS numero_carte,
+       type_carte, nom_porteur, date_expiration, est_active, limite_quotidienne, limite_mensuelle,
+       est_internationale, date_creation, date_modification
+FROM ({silver.CLEAN_CARTES_SQL})
+"""
+
+
 # ---------------------------------------------------------------- quality and integrity
 
 

@@ -26,6 +26,10 @@ CASES = [
     (reports.merchant_ranking, reports.MERCHANT_RANKING_SQL),
     (reports.late_arrival_report, reports.LATE_ARRIVAL_REPORT_SQL),
     (reports.client_identity_duplicates, reports.CLIENT_IDENTITY_DUPLICATES_SQL),
+    (reports.fx_to_xof, reports.FX_TO_XOF_SQL),
+    (reports.client_360, reports.CLIENT_360_SQL),
+    (reports.alert_transaction_reconciliation, reports.ALERT_TRANSACTION_RECONCILIATION_SQL),
+    (reports.masked_card_export, reports.MASKED_CARD_EXPORT_SQL),
 ]
 
 
