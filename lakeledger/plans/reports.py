@@ -39,6 +39,15 @@ def payment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboards.payment_summary(Layers(spark, source_dir).fact_paiements())
 
 
+# Reference SQL (DuckDB) for monthly card payment totals.
+PAYMENT_SUMMARY_SQL = f"""
+SELECT timezone('UTC', date_trunc('month', timezone('UTC', date_paiement))) AS mois, type_paiement, statut, devise,
+       count(*) AS nb_paiements, CAST(sum(montant) AS DECIMAL(25, 2)) AS montant_total
+FROM ({gold_sql.FACT_PAIEMENTS_SQL})
+GROUP BY 1, 2, 3, 4
+"""
+
+
 def transfer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboards.transfer_summary(Layers(spark, source_dir).fact_virements())
 
@@ -48,6 +57,20 @@ def star_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboards.star_query(lay.fact_transactions(), lay.dim_clients(), lay.dim_dates())
 
 
+# Reference SQL (DuckDB) for the star-schema transaction measures.
+STAR_TRANSACTIONS_SQL = f"""
+SELECT CASE WHEN f.date_key BETWEEN DATE '2020-01-01' AND DATE '2026-12-31' THEN CAST(year(f.date_key) AS INTEGER) END
+           AS annee,
+       CASE WHEN f.date_key BETWEEN DATE '2020-01-01' AND DATE '2026-12-31' THEN CAST(quarter(f.date_key) AS INTEGER) END
+           AS trimestre,
+       c.ville, c.est_premium, count(*) AS nb_transactions,
+       CAST(sum(f.montant) AS DECIMAL(25, 2)) AS montant_total
+FROM ({gold_sql.FACT_TRANSACTIONS_SQL}) f
+LEFT JOIN ({gold_sql.DIM_CLIENTS_SQL}) c ON f.client_id = c.client_id
+GROUP BY 1, 2, 3, 4
+"""
+
+
 # ---------------------------------------------------------------- analytics
 
 
@@ -76,7 +99,7 @@ def merchant_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the merchant ranking.
-MERCHANT_RANKING_SQL = f"""
+MERCHANT_RANKING_SQL = rf"""
 WITH p AS (
     SELECT lower(regexp_replace(regexp_replace(beneficiaire, '\s+', ' ', 'g'), '^ | $', '', 'g')) AS marchand,
            montant, carte_id
@@ -440,7 +463,7 @@ def client_identity_duplicates(spark: SparkSession, source_dir: str) -> DataFram
 
 
 # Reference SQL (DuckDB) for clients sharing a normalised e-mail.
-CLIENT_IDENTITY_DUPLICATES_SQL = """
+CLIENT_IDENTITY_DUPLICATES_SQL = r"""
 WITH e AS (
     SELECT DISTINCT lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS email_norm, client_id
     FROM titulaires WHERE client_id IS NOT NULL
@@ -479,6 +502,21 @@ def loan_position(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFram
     return banking.loan_position(Layers(spark, source_dir).clean("credits"), as_of)
 
 
+# Reference SQL (DuckDB) for loan positions at the default reference date.
+LOAN_POSITION_SQL = f"""
+WITH c AS (
+    SELECT *, greatest(1, CAST(ceil((DATE '2025-09-01' - date_debut) / 30.0) AS BIGINT)) AS next_k
+    FROM ({silver.CLEAN_CREDITS_SQL})
+)
+SELECT credit_id, statut, montant,
+       CAST(CASE WHEN statut = 'REMBOURSE' THEN 0 ELSE solde_restant END AS DECIMAL(15, 2)) AS solde_restant,
+       CAST(CASE WHEN statut = 'REMBOURSE' THEN montant ELSE montant - solde_restant END AS DECIMAL(15, 2)) AS montant_paye,
+       CASE WHEN statut = 'ACTIF' AND next_k <= duree_mois THEN date_debut + CAST(30 * next_k AS INTEGER) END
+           AS date_prochain_paiement
+FROM c
+"""
+
+
 def loan_amortization_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
     return banking.loan_amortization_schedule(Layers(spark, source_dir).clean("credits"))
 
@@ -564,6 +602,38 @@ def orphan_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return integrity.orphan_report(_raw_tables(spark, source_dir))
 
 
+# The source's foreign keys as (child table, column, parent table, parent key).
+SOURCE_FOREIGN_KEYS = (
+    ("comptes", "client_id", "titulaires", "client_id"),
+    ("cartes", "compte_id", "comptes", "compte_id"),
+    ("mouvements", "compte_id", "comptes", "compte_id"),
+    ("paiements", "transaction_id", "mouvements", "transaction_id"),
+    ("paiements", "carte_id", "cartes", "carte_id"),
+    ("virements", "compte_source_id", "comptes", "compte_id"),
+    ("virements", "compte_destinataire_id", "comptes", "compte_id"),
+    ("virements", "transaction_id", "mouvements", "transaction_id"),
+    ("credits", "client_id", "titulaires", "client_id"),
+    ("operations_atm", "carte_id", "cartes", "carte_id"),
+    ("operations_atm", "transaction_id", "mouvements", "transaction_id"),
+    ("mobile_banking", "client_id", "titulaires", "client_id"),
+    ("mobile_banking", "compte_id", "comptes", "compte_id"),
+    ("mobile_banking", "transaction_id", "mouvements", "transaction_id"),
+    ("beneficiaires", "client_id", "titulaires", "client_id"),
+    ("alertes_fraude", "transaction_id", "mouvements", "transaction_id"),
+    ("alertes_fraude", "client_id", "titulaires", "client_id"),
+)
+
+# Reference SQL (DuckDB) for the orphan summary, one statement per foreign key.
+ORPHAN_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{child}' AS child_table, '{col}' AS fk_column, '{parent}' AS parent_table, "
+    f"count(c.{col}) AS non_null_rows, "
+    f"count(*) FILTER (WHERE c.{col} IS NOT NULL AND NOT EXISTS "
+    f"(SELECT 1 FROM {parent} p WHERE p.{key} = c.{col})) AS orphan_rows "
+    f"FROM {child} c"
+    for child, col, parent, key in SOURCE_FOREIGN_KEYS
+)
+
+
 def schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return integrity.schema_check(_raw_tables(spark, source_dir))
 

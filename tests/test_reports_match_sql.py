@@ -30,6 +30,10 @@ CASES = [
     (reports.client_360, reports.CLIENT_360_SQL),
     (reports.alert_transaction_reconciliation, reports.ALERT_TRANSACTION_RECONCILIATION_SQL),
     (reports.masked_card_export, reports.MASKED_CARD_EXPORT_SQL),
+    (reports.loan_position, reports.LOAN_POSITION_SQL),
+    (reports.star_transactions, reports.STAR_TRANSACTIONS_SQL),
+    (reports.payment_summary, reports.PAYMENT_SUMMARY_SQL),
+    (reports.orphan_report, reports.ORPHAN_REPORT_SQL),
 ]
 
 
