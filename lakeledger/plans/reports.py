@@ -27,14 +27,46 @@ def client_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboards.client_summary(Layers(spark, source_dir).dim_clients())
 
 
+# Reference SQL (DuckDB) for the client headline figures.
+CLIENT_SUMMARY_SQL = f"""
+SELECT count(*) AS nb_clients, count(*) FILTER (WHERE est_actif) AS nb_actifs,
+       count(*) FILTER (WHERE est_premium) AS nb_premium
+FROM ({gold_sql.DIM_CLIENTS_SQL})
+"""
+
+
 def account_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboards.account_mix(Layers(spark, source_dir).dim_comptes())
 
 
+# Reference SQL (DuckDB) for accounts per type and currency.
+ACCOUNT_MIX_SQL = f"""
+SELECT type_compte, devise, count(*) AS nb_comptes, CAST(sum(solde) AS DECIMAL(25, 2)) AS solde_total
+FROM ({gold_sql.DIM_COMPTES_SQL})
+GROUP BY 1, 2
+"""
+
+
 def transaction_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboards.transaction_trend(Layers(spark, source_dir).fact_transactions())
 
 
+# Reference SQL (DuckDB) for the monthly trend per currency.
+TRANSACTION_TREND_SQL = f"""
+WITH g AS (
+    SELECT date_trunc('month', timezone('UTC', date_transaction)) AS m0, devise,
+           count(*) AS n, sum(montant) AS total
+    FROM ({gold_sql.FACT_TRANSACTIONS_SQL})
+    GROUP BY 1, 2
+)
+SELECT timezone('UTC', g.m0) AS mois, g.devise, g.n AS nb_transactions,
+       CAST(g.total AS DECIMAL(25, 2)) AS montant_total,
+       p.n AS nb_precedent, CAST(p.total AS DECIMAL(25, 2)) AS montant_precedent,
+       CAST(g.total - p.total AS DECIMAL(26, 2)) AS variation_montant
+FROM g LEFT JOIN g p ON p.devise IS NOT DISTINCT FROM g.devise AND p.m0 = g.m0 - INTERVAL 1 MONTH
+"""
+
+
 def payment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboards.payment_summary(Layers(spark, source_dir).fact_paiements())
 
@@ -52,6 +84,16 @@ def transfer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboards.transfer_summary(Layers(spark, source_dir).fact_virements())
 
 
+# Reference SQL (DuckDB) for monthly transfer totals.
+TRANSFER_SUMMARY_SQL = f"""
+SELECT timezone('UTC', date_trunc('month', timezone('UTC', date_virement))) AS mois, statut, devise, est_international,
+       count(*) AS nb_virements, CAST(sum(montant) AS DECIMAL(25, 2)) AS montant_total,
+       CAST(sum(frais) AS DECIMAL(20, 2)) AS frais_total
+FROM ({gold_sql.FACT_VIREMENTS_SQL})
+GROUP BY 1, 2, 3, 4
+"""
+
+
 def star_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     lay = Layers(spark, source_dir)
     return dashboards.star_query(lay.fact_transactions(), lay.dim_clients(), lay.dim_dates())
@@ -541,6 +583,21 @@ def card_holders(spark: SparkSession, source_dir: str) -> DataFrame:
     return banking.card_holders(lay.raw("cartes"), lay.raw("comptes"), lay.raw("titulaires"))
 
 
+# Reference SQL (DuckDB) for card holder resolution.
+CARD_HOLDERS_SQL = """
+WITH named AS (
+    SELECT ca.carte_id, ca.compte_id, co.client_id,
+           CASE WHEN t.client_id IS NULL OR (t.prenom IS NULL AND t.nom IS NULL) THEN NULL
+                ELSE concat_ws(' ', t.prenom, t.nom) END AS nom_client,
+           ca.nom_porteur
+    FROM cartes ca
+    LEFT JOIN comptes co ON ca.compte_id = co.compte_id
+    LEFT JOIN titulaires t ON co.client_id = t.client_id
+)
+SELECT *, coalesce(upper(trim(nom_client)) = upper(trim(nom_porteur)), false) AS concordant FROM named
+"""
+
+
 def ledger_postings(spark: SparkSession, source_dir: str) -> DataFrame:
     lay = Layers(spark, source_dir)
     return banking.ledger_postings(
@@ -552,6 +609,35 @@ def ledger_postings(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+# Reference SQL (DuckDB) for signed ledger postings of the channel operations.
+LEDGER_POSTINGS_SQL = """
+SELECT 'virements' AS source_table, virement_id AS source_id, compte_source_id AS compte_id,
+       'TRANSFERT' AS type_transaction, CAST(-montant AS DECIMAL(15, 2)) AS montant,
+       date_virement AS date_transaction, statut
+FROM (SELECT DISTINCT * FROM virements)
+UNION ALL
+SELECT 'paiements', p.paiement_id, c.compte_id, 'PAIEMENT', CAST(-p.montant AS DECIMAL(15, 2)),
+       p.date_paiement, p.statut
+FROM (SELECT DISTINCT * FROM paiements) p LEFT JOIN cartes c ON p.carte_id = c.carte_id
+UNION ALL
+SELECT 'operations_atm', a.operation_atm_id, c.compte_id,
+       CASE a.type_operation WHEN 'RETRAIT' THEN 'RETRAIT' WHEN 'DEPOT' THEN 'CREDIT'
+                             WHEN 'CONSULTATION' THEN 'CONSULTATION' END,
+       CAST(CASE a.type_operation WHEN 'RETRAIT' THEN -a.montant WHEN 'DEPOT' THEN a.montant
+                                  WHEN 'CONSULTATION' THEN 0 END AS DECIMAL(15, 2)),
+       a.date_operation, a.statut
+FROM (SELECT DISTINCT * FROM operations_atm) a LEFT JOIN cartes c ON a.carte_id = c.carte_id
+UNION ALL
+SELECT 'mobile_banking', mobile_id, compte_id,
+       CASE WHEN type_operation IN ('PAIEMENT', 'VIREMENT') THEN 'DEBIT'
+            WHEN type_operation IN ('RECHARGE', 'CONSULTATION') THEN 'CREDIT' END,
+       CAST(CASE WHEN type_operation IN ('PAIEMENT', 'VIREMENT') THEN -montant
+                 WHEN type_operation IN ('RECHARGE', 'CONSULTATION') THEN montant END AS DECIMAL(15, 2)),
+       date_operation, statut
+FROM (SELECT DISTINCT * FROM mobile_banking)
+"""
+
+
 def masked_card_export(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFrame:
     from lakeledger.operators.exports import masked_cards
 

@@ -34,6 +34,12 @@ CASES = [
     (reports.star_transactions, reports.STAR_TRANSACTIONS_SQL),
     (reports.payment_summary, reports.PAYMENT_SUMMARY_SQL),
     (reports.orphan_report, reports.ORPHAN_REPORT_SQL),
+    (reports.transfer_summary, reports.TRANSFER_SUMMARY_SQL),
+    (reports.account_mix, reports.ACCOUNT_MIX_SQL),
+    (reports.client_summary, reports.CLIENT_SUMMARY_SQL),
+    (reports.transaction_trend, reports.TRANSACTION_TREND_SQL),
+    (reports.card_holders, reports.CARD_HOLDERS_SQL),
+    (reports.ledger_postings, reports.LEDGER_POSTINGS_SQL),
 ]
 
 
