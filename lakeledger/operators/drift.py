@@ -23,8 +23,9 @@ def rejection_drift(mouvements: DataFrame, n: int = 7, threshold: float = 0.05)
     """Per load date: reject rate against the mean of the previous ``n`` loads.
 
     The window runs over one row per load date, a calendar-bounded frame.
+    A row without a creation time belongs to no load and is left out.
     """
-    loads = mouvements.groupBy(utc_date("date_creation").alias("load_date")).agg(
+    loads = mouvements.filter(F.col("date_creation").isNotNull()).groupBy(utc_date("date_creation").alias("load_date")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(transaction_rejected()).alias("rejected")
     )
     loads = loads.withColumn("reject_rate", F.col("rejected") / F.col("rows"))

@@ -730,6 +730,17 @@ def apply_source_defaults(spark: SparkSession, source_dir: str, table: str = "cr
     return integrity.apply_defaults(Layers(spark, source_dir).raw(table), spec(table), at)
 
 
+# Reference SQL (DuckDB) for the credits extract completed to its declared
+# schema: the four absent columns take their declared defaults.
+APPLY_SOURCE_DEFAULTS_SQL = """
+SELECT credit_id, client_id, type_credit, montant, taux_interet, duree_mois,
+       CAST(NULL AS DECIMAL(15, 2)) AS mensualite, solde_restant, statut, date_debut,
+       CAST(NULL AS DATE) AS date_fin, CAST(NULL AS DATE) AS date_prochain_paiement,
+       CAST(0 AS DECIMAL(15, 2)) AS montant_paye, date_creation, date_modification
+FROM credits
+"""
+
+
 def quarantine_rejects(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFrame:
     from lakeledger.operators.cleaning import cleaners
 
@@ -747,6 +758,27 @@ def rejection_drift(spark: SparkSession, source_dir: str, n: int = 7, threshold:
     return drift(Layers(spark, source_dir).raw("mouvements"), n, threshold)
 
 
+# Reference SQL (DuckDB) for reject-rate drift with n = 7 and threshold 0.05.
+REJECTION_DRIFT_SQL = """
+WITH loads AS (
+    SELECT CAST(timezone('UTC', date_creation) AS DATE) AS load_date, count(*) AS n_rows,
+           count(*) FILTER (WHERE NOT (coalesce(montant > 0, false)
+                                       AND coalesce(date_transaction >= TIMESTAMPTZ '2020-01-01 00:00:00+00', false)
+                                       AND coalesce(canal IN ('ATM', 'MOBILE', 'WEB', 'AGENCE', 'VIREMENT'), false)))
+               AS rejected
+    FROM mouvements WHERE date_creation IS NOT NULL GROUP BY 1
+), rated AS (
+    SELECT *, rejected / n_rows AS reject_rate FROM loads
+), based AS (
+    SELECT *, avg(reject_rate) OVER (ORDER BY load_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS baseline
+    FROM rated
+)
+SELECT load_date, n_rows AS "rows", rejected, reject_rate, baseline,
+       coalesce(abs(reject_rate - baseline) > 0.05, false) AS flagged
+FROM based
+"""
+
+
 # ---------------------------------------------------------------- alerts
 
 

@@ -40,6 +40,8 @@ CASES = [
     (reports.transaction_trend, reports.TRANSACTION_TREND_SQL),
     (reports.card_holders, reports.CARD_HOLDERS_SQL),
     (reports.ledger_postings, reports.LEDGER_POSTINGS_SQL),
+    (reports.rejection_drift, reports.REJECTION_DRIFT_SQL),
+    (reports.apply_source_defaults, reports.APPLY_SOURCE_DEFAULTS_SQL),
 ]
 
 
