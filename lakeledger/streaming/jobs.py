@@ -152,3 +152,14 @@ def stream_unseen_phone_alerts(spark: SparkSession, source_dir: str, root: str |
     if path_exists(spark, target):
         return read_landed(spark, target)
     return spark.createDataFrame([], ALERT_SCHEMA)
+
+
+# Reference SQL (DuckDB) for the suspicious-connection alerts.
+UNSEEN_PHONE_ALERTS_SQL = """
+SELECT m.mobile_id, m.client_id, m.num_telephone, 'CONNEXION_SUSPECTE' AS type_alerte,
+       m.date_operation AS date_alerte, 'OUVERTE' AS statut
+FROM (SELECT DISTINCT * FROM mobile_banking) m
+JOIN titulaires t ON m.client_id = t.client_id
+WHERE t.telephone IS NOT NULL
+  AND regexp_replace(t.telephone, '[^0-9]', '', 'g') <> regexp_replace(m.num_telephone, '[^0-9]', '', 'g')
+"""

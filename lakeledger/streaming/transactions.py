@@ -27,6 +27,7 @@ from lakeledger.operators import models
 from lakeledger.operators.alerts import burst_windows, high_amount_alerts
 from lakeledger.operators.cleaning import Require, mouvements_cleaner
 from lakeledger.operators.dedup import dedup_by_key
+from lakeledger.plans import gold as gold_sql
 from lakeledger.session import configure
 from lakeledger.sources.lakehouse import path_exists
 from lakeledger.streaming.landing import BATCH_COL, read_events, read_landed, write_batch
@@ -127,3 +128,49 @@ def burst_alerts(spark: SparkSession, root: str, minimum: int = 5) -> DataFrame:
 
 def amount_alerts(spark: SparkSession, root: str) -> DataFrame:
     return read_landed(spark, f"{root}/{ALERTS}")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# The final stream tables equal these batch statements over the same rows.
+
+CLEAN_TRANSACTIONS_SQL = gold_sql.FACT_TRANSACTIONS_SQL
+
+WINDOW_KPIS_SQL = f"""
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', date_transaction))) AS window_start,
+       timezone('UTC', date_trunc('hour', timezone('UTC', date_transaction)) + INTERVAL 1 HOUR) AS window_end,
+       count(*) AS nb_transactions, CAST(sum(montant) AS DECIMAL(25, 2)) AS montant_total
+FROM ({gold_sql.FACT_TRANSACTIONS_SQL})
+GROUP BY 1, 2
+"""
+
+SLIDING_KPIS_SQL = f"""
+WITH starts AS (
+    SELECT time_bucket(INTERVAL 15 MINUTE, timezone('UTC', date_transaction)) - k * INTERVAL 15 MINUTE AS s,
+           canal, montant
+    FROM ({gold_sql.FACT_TRANSACTIONS_SQL}), range(0, 4) AS r(k)
+)
+SELECT timezone('UTC', s) AS window_start, timezone('UTC', s + INTERVAL 1 HOUR) AS window_end, canal,
+       count(*) AS nb_transactions, CAST(sum(montant) AS DECIMAL(25, 2)) AS montant_total
+FROM starts GROUP BY 1, 2, 3
+"""
+
+HIGH_AMOUNT_ALERTS_SQL = f"""
+SELECT transaction_id, compte_id, client_id, 'MONTANT_ELEVE' AS type_alerte,
+       CASE WHEN montant >= 490000 THEN 'CRITIQUE' WHEN montant >= 450000 THEN 'ELEVE'
+            WHEN montant >= 400000 THEN 'MOYEN' ELSE 'FAIBLE' END AS niveau_risque,
+       montant, date_transaction AS date_alerte, 'OUVERTE' AS statut
+FROM ({gold_sql.FACT_TRANSACTIONS_SQL})
+WHERE montant >= 300000
+"""
+
+BURST_ACTIVITY_ALERTS_SQL = f"""
+SELECT compte_id,
+       timezone('UTC', time_bucket(INTERVAL 10 MINUTE, timezone('UTC', date_transaction))) AS window_start,
+       timezone('UTC', time_bucket(INTERVAL 10 MINUTE, timezone('UTC', date_transaction)) + INTERVAL 10 MINUTE)
+           AS window_end,
+       count(*) AS nb_transactions, CAST(sum(montant) AS DECIMAL(25, 2)) AS montant_total
+FROM ({gold_sql.FACT_TRANSACTIONS_SQL})
+WHERE compte_id IS NOT NULL
+GROUP BY 1, 2, 3
+HAVING count(*) >= 5
+"""

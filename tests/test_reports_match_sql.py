@@ -7,6 +7,7 @@ import pytest
 from compare import assert_same
 from conftest import duck_views, table_dir
 from lakeledger.plans import reports
+from lakeledger.streaming import transactions
 
 CASES = [
     (reports.overdraft_breaches, reports.OVERDRAFT_BREACHES_SQL),
@@ -42,6 +43,8 @@ CASES = [
     (reports.ledger_postings, reports.LEDGER_POSTINGS_SQL),
     (reports.rejection_drift, reports.REJECTION_DRIFT_SQL),
     (reports.apply_source_defaults, reports.APPLY_SOURCE_DEFAULTS_SQL),
+    (reports.burst_activity_alerts, transactions.BURST_ACTIVITY_ALERTS_SQL),
+    (reports.high_amount_alerts, transactions.HIGH_AMOUNT_ALERTS_SQL),
 ]
 
 
