@@ -70,6 +70,48 @@ def run_cascade_delete_clients(spark: SparkSession, source_dir: str) -> DataFram
     return cascade_delete_clients(spark, lake)
 
 
+# Reference SQL (DuckDB) for the cascade's counts.  The source's foreign keys
+# form no cycle, so the deleted key sets follow them parent before child.
+CASCADE_DELETE_CLIENTS_SQL = """
+WITH
+del_t AS (SELECT client_id FROM titulaires WHERE est_actif = false),
+del_co AS (SELECT compte_id FROM comptes WHERE client_id IN (SELECT client_id FROM del_t)),
+del_ca AS (SELECT carte_id FROM cartes WHERE compte_id IN (SELECT compte_id FROM del_co)),
+del_mv AS (SELECT transaction_id FROM mouvements WHERE compte_id IN (SELECT compte_id FROM del_co)),
+deleted AS (
+    SELECT 'titulaires' AS t, count(*) FILTER (WHERE est_actif = false) AS d, count(*) AS b FROM titulaires
+    UNION ALL SELECT 'comptes', count(*) FILTER (WHERE client_id IN (SELECT client_id FROM del_t)), count(*)
+    FROM comptes
+    UNION ALL SELECT 'cartes', count(*) FILTER (WHERE compte_id IN (SELECT compte_id FROM del_co)), count(*) FROM cartes
+    UNION ALL SELECT 'mouvements', count(*) FILTER (WHERE compte_id IN (SELECT compte_id FROM del_co)), count(*)
+    FROM mouvements
+    UNION ALL SELECT 'paiements', count(*) FILTER (WHERE transaction_id IN (SELECT transaction_id FROM del_mv)
+                                                   OR carte_id IN (SELECT carte_id FROM del_ca)), count(*)
+    FROM paiements
+    UNION ALL SELECT 'virements', count(*) FILTER (WHERE compte_source_id IN (SELECT compte_id FROM del_co)
+                                                   OR compte_destinataire_id IN (SELECT compte_id FROM del_co)
+                                                   OR transaction_id IN (SELECT transaction_id FROM del_mv)), count(*)
+    FROM virements
+    UNION ALL SELECT 'credits', count(*) FILTER (WHERE client_id IN (SELECT client_id FROM del_t)), count(*) FROM credits
+    UNION ALL SELECT 'operations_atm', count(*) FILTER (WHERE carte_id IN (SELECT carte_id FROM del_ca)
+                                                        OR transaction_id IN (SELECT transaction_id FROM del_mv)),
+           count(*)
+    FROM operations_atm
+    UNION ALL SELECT 'mobile_banking', count(*) FILTER (WHERE client_id IN (SELECT client_id FROM del_t)
+                                                        OR compte_id IN (SELECT compte_id FROM del_co)
+                                                        OR transaction_id IN (SELECT transaction_id FROM del_mv)),
+           count(*)
+    FROM mobile_banking
+    UNION ALL SELECT 'beneficiaires', count(*) FILTER (WHERE client_id IN (SELECT client_id FROM del_t)), count(*)
+    FROM beneficiaires
+    UNION ALL SELECT 'alertes_fraude', count(*) FILTER (WHERE transaction_id IN (SELECT transaction_id FROM del_mv)
+                                                        OR client_id IN (SELECT client_id FROM del_t)), count(*)
+    FROM alertes_fraude
+)
+SELECT t AS table_name, b AS rows_before, d AS rows_deleted, b - d AS rows_after FROM deleted
+"""
+
+
 # ---------------------------------------------------------------- keyed updates
 
 
