@@ -680,6 +680,31 @@ def gold_model_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.gold_model_tests(models)
 
 
+# Reference SQL (DuckDB) for the eight gold model tests.
+GOLD_MODEL_TESTS_SQL = f"""
+WITH dc AS ({gold_sql.DIM_CLIENTS_SQL}), dco AS ({gold_sql.DIM_COMPTES_SQL}), ft AS ({gold_sql.FACT_TRANSACTIONS_SQL}),
+results AS (
+    SELECT 'unique' AS test, 'dim_clients' AS model, 'client_id' AS "column",
+           (SELECT count(*) FROM (SELECT client_id FROM dc WHERE client_id IS NOT NULL
+                                  GROUP BY client_id HAVING count(*) > 1)) AS failures
+    UNION ALL SELECT 'not_null', 'dim_clients', 'client_id', (SELECT count(*) FROM dc WHERE client_id IS NULL)
+    UNION ALL SELECT 'unique', 'dim_clients', 'email',
+           (SELECT count(*) FROM (SELECT email FROM dc WHERE email IS NOT NULL GROUP BY email HAVING count(*) > 1))
+    UNION ALL SELECT 'unique', 'dim_comptes', 'compte_id',
+           (SELECT count(*) FROM (SELECT compte_id FROM dco WHERE compte_id IS NOT NULL
+                                  GROUP BY compte_id HAVING count(*) > 1))
+    UNION ALL SELECT 'not_null', 'dim_comptes', 'compte_id', (SELECT count(*) FROM dco WHERE compte_id IS NULL)
+    UNION ALL SELECT 'unique', 'fact_transactions', 'transaction_id',
+           (SELECT count(*) FROM (SELECT transaction_id FROM ft WHERE transaction_id IS NOT NULL
+                                  GROUP BY transaction_id HAVING count(*) > 1))
+    UNION ALL SELECT 'not_null', 'fact_transactions', 'transaction_id',
+           (SELECT count(*) FROM ft WHERE transaction_id IS NULL)
+    UNION ALL SELECT 'not_null', 'fact_transactions', 'montant', (SELECT count(*) FROM ft WHERE montant IS NULL)
+)
+SELECT test, model, "column", failures, failures = 0 AS success FROM results
+"""
+
+
 def constraint_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return integrity.constraint_audit(_raw_tables(spark, source_dir))
 

@@ -37,3 +37,32 @@ def test_cascade_delete_counts(spark, folder):
     path = table_dir(folder)
     got = maintenance.run_cascade_delete_clients(spark, path)
     assert_same(got, duck_views(path), maintenance.CASCADE_DELETE_CLIENTS_SQL)
+
+
+def test_ingest_bronze_keeps_every_row(spark):
+    from lakeledger.sources.lakehouse import Lakehouse
+
+    path = table_dir("odd")
+    lake = Lakehouse.fresh(spark)
+    report = {r["table_name"]: r for r in refresh.ingest_bronze(spark, path, lake).collect()}
+    lay = Layers(spark, path)
+    for t in SOURCE_TABLES:
+        raw = lay.raw(t)
+        bronze = lake.read("bronze", t)
+        assert report[t]["status"] == "OK"
+        assert report[t]["rows_read"] == report[t]["rows_written"] == raw.count()
+        assert bronze.select("ingestion_date").distinct().count() == 1
+        assert bronze.drop("ingestion_date").exceptAll(raw).count() == 0
+        assert raw.exceptAll(bronze.drop("ingestion_date")).count() == 0
+
+
+def test_nightly_refresh_rerun_gives_same_tables(spark):
+    from lakeledger.sources.lakehouse import Lakehouse
+
+    path = table_dir("sf0.01")
+    lake = Lakehouse.fresh(spark)
+    first = sorted(tuple(r) for r in refresh.nightly_refresh(spark, path, lake).collect())
+    second = sorted(tuple(r) for r in refresh.nightly_refresh(spark, path, lake).collect())
+    assert first == second
+    layers = [r[0] for r in first]
+    assert (layers.count("bronze"), layers.count("silver"), layers.count("gold")) == (12, 12, 9)

@@ -45,6 +45,7 @@ CASES = [
     (reports.apply_source_defaults, reports.APPLY_SOURCE_DEFAULTS_SQL),
     (reports.burst_activity_alerts, transactions.BURST_ACTIVITY_ALERTS_SQL),
     (reports.high_amount_alerts, transactions.HIGH_AMOUNT_ALERTS_SQL),
+    (reports.gold_model_tests, reports.GOLD_MODEL_TESTS_SQL),
 ]
 
 
