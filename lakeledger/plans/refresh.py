@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from lakeledger.operators import cleaning, models, quality
 from lakeledger.operators.exports import without_secrets
+from lakeledger.plans import reports
 from lakeledger.schemas import SOURCE_TABLES
 from lakeledger.session import configure
 from lakeledger.sources.files import read_declared, read_source
@@ -305,6 +306,15 @@ def run_quality_gate(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataF
     return gated_silver(spark, source_dir, lake, as_of)
 
 
+# Reference SQL (DuckDB) for the gate report over the source rule results.
+QUALITY_GATE_SQL = f"""
+SELECT table_name, count(*) AS rules, count(*) FILTER (WHERE NOT success) AS failed,
+       count(*) FILTER (WHERE NOT success) = 0 AS passed
+FROM ({reports.RUN_SOURCE_SUITES_SQL})
+GROUP BY table_name
+"""
+
+
 def run_store_quarantine(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFrame:
     return store_quarantine(spark, source_dir, Lakehouse.fresh(spark), as_of)
 

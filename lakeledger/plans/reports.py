@@ -666,6 +666,82 @@ def run_source_suites(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.run_suites(_raw_tables(spark, source_dir))
 
 
+# The source quality rules as (table, rule, columns, mostly); an allowed-value
+# rule also names its values.  Reference SQL (DuckDB) below evaluates them.
+SOURCE_RULES = (
+    ("titulaires", "expect_not_null", "client_id", 1.0),
+    ("titulaires", "expect_not_null", "email", 1.0),
+    ("titulaires", "expect_not_null", "prenom", 1.0),
+    ("titulaires", "expect_not_null", "nom", 1.0),
+    ("titulaires", "expect_unique", "client_id", 1.0),
+    ("titulaires", "expect_unique", "email", 1.0),
+    ("comptes", "expect_not_null", "compte_id", 1.0),
+    ("comptes", "expect_not_null", "numero_compte", 1.0),
+    ("comptes", "expect_not_null", "client_id", 1.0),
+    ("comptes", "expect_not_null", "solde", 1.0),
+    ("comptes", "expect_not_null", "decouvert_autorise", 1.0),
+    ("comptes", "expect_unique", "compte_id", 1.0),
+    ("comptes", "expect_unique", "numero_compte", 1.0),
+    ("cartes", "expect_not_null", "carte_id", 1.0),
+    ("cartes", "expect_not_null", "numero_carte", 1.0),
+    ("cartes", "expect_not_null", "date_expiration", 1.0),
+    ("cartes", "expect_unique", "carte_id", 1.0),
+    ("cartes", "expect_unique", "numero_carte", 1.0),
+    ("mouvements", "expect_not_null", "transaction_id", 1.0),
+    ("mouvements", "expect_unique", "transaction_id", 1.0),
+    ("mouvements", "expect_unique", "reference", 0.99),
+    ("mouvements", "expect_between", "montant", 1.0),
+    ("mouvements", "expect_in_set", "canal", 0.9, ("ATM", "MOBILE", "WEB", "AGENCE", "VIREMENT")),
+    ("paiements", "expect_not_null", "paiement_id", 1.0),
+    ("paiements", "expect_unique", "reference_paiement", 0.99),
+    ("paiements", "expect_between", "montant", 1.0),
+    ("virements", "expect_not_null", "virement_id", 1.0),
+    ("virements", "expect_unique", "reference_virement", 0.99),
+    ("virements", "expect_between", "montant", 1.0),
+    ("credits", "expect_not_null", "credit_id", 1.0),
+    ("credits", "expect_not_null", "client_id", 1.0),
+    ("credits", "expect_between", "montant", 1.0),
+    ("operations_atm", "expect_not_null", "operation_atm_id", 1.0),
+    ("operations_atm", "expect_between", "montant", 0.95),
+    ("mobile_banking", "expect_not_null", "mobile_id", 1.0),
+    ("mobile_banking", "expect_unique", "reference_operation", 0.99),
+    ("taux_change", "expect_not_null", "taux_change_id", 1.0),
+    ("taux_change", "expect_compound_unique", "devise_source,devise_cible,date_taux", 1.0),
+    ("taux_change", "expect_between", "taux", 1.0),
+    ("beneficiaires", "expect_not_null", "beneficiaire_id", 1.0),
+    ("beneficiaires", "expect_not_null", "numero_compte", 1.0),
+    ("beneficiaires", "expect_not_null", "client_id", 1.0),
+    ("alertes_fraude", "expect_not_null", "alerte_id", 1.0),
+    ("alertes_fraude", "expect_in_set", "niveau_risque", 1.0, ("FAIBLE", "MOYEN", "ELEVE", "CRITIQUE")),
+)
+
+
+def _rule_sql(table: str, rule: str, columns: str, mostly: float, values=()) -> str:
+    head = f"SELECT '{table}' AS table_name, '{rule}' AS rule, '{columns}' AS columns"
+    if rule == "expect_not_null":
+        return f"{head}, count(*) AS evaluated, count(*) FILTER (WHERE {columns} IS NULL) AS unexpected, {mostly} AS mostly FROM {table}"
+    if rule in ("expect_unique", "expect_compound_unique"):
+        cols = columns.split(",")
+        present = " OR ".join(f"{c} IS NOT NULL" for c in cols)
+        return (
+            f"{head}, count(*) AS evaluated, count(*) FILTER (WHERE n > 1) AS unexpected, {mostly} AS mostly "
+            f"FROM (SELECT count(*) OVER (PARTITION BY {columns}) AS n FROM {table} WHERE {present})"
+        )
+    bad = f"{columns} <= 0" if rule == "expect_between" else f"{columns} NOT IN ({', '.join(repr(v) for v in values)})"
+    return (
+        f"{head}, count({columns}) AS evaluated, count(*) FILTER (WHERE {bad}) AS unexpected, {mostly} AS mostly "
+        f"FROM {table}"
+    )
+
+
+RUN_SOURCE_SUITES_SQL = (
+    "SELECT table_name, rule, columns, evaluated, unexpected, CAST(mostly AS DOUBLE) AS mostly, "
+    "evaluated = 0 OR (evaluated - unexpected) / evaluated >= mostly AS success FROM ("
+    + "\nUNION ALL\n".join(_rule_sql(*r) for r in SOURCE_RULES)
+    + ")"
+)
+
+
 def quality_gate_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.quality_gate(run_source_suites(spark, source_dir))
 

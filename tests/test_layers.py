@@ -66,3 +66,8 @@ def test_nightly_refresh_rerun_gives_same_tables(spark):
     assert first == second
     layers = [r[0] for r in first]
     assert (layers.count("bronze"), layers.count("silver"), layers.count("gold")) == (12, 12, 9)
+
+
+def test_quality_gate_matches_sql(spark):
+    path = table_dir("sf0.01")
+    assert_same(refresh.run_quality_gate(spark, path), duck_views(path), refresh.QUALITY_GATE_SQL)

@@ -46,6 +46,7 @@ CASES = [
     (reports.burst_activity_alerts, transactions.BURST_ACTIVITY_ALERTS_SQL),
     (reports.high_amount_alerts, transactions.HIGH_AMOUNT_ALERTS_SQL),
     (reports.gold_model_tests, reports.GOLD_MODEL_TESTS_SQL),
+    (reports.run_source_suites, reports.RUN_SOURCE_SUITES_SQL),
 ]
 
 
