@@ -18,7 +18,9 @@ from pyspark.sql import types as T
 
 from lakeledger.operators import cleaning, models, quality
 from lakeledger.operators.exports import without_secrets
+from lakeledger.plans import gold as gold_sql
 from lakeledger.plans import reports
+from lakeledger.plans import silver as silver_sql
 from lakeledger.schemas import SOURCE_TABLES
 from lakeledger.session import configure
 from lakeledger.sources.files import read_declared, read_source
@@ -334,3 +336,31 @@ def run_validation_history(spark: SparkSession, source_dir: str, runs=None) -> D
         results = quality.run_suites(raw)
         out = quality.record_validation(spark, results, history, run_at)
     return out
+
+
+# Reference SQL (DuckDB) for the layer reports.  Bronze keeps every extract
+# row; silver keeps the cleaners' rows; gold holds the census tables and the
+# 2,557-day calendar.
+INGEST_BRONZE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows_read, count(*) AS rows_written, 'OK' AS status FROM {t}"
+    for t in SOURCE_TABLES
+)
+
+BUILD_SILVER_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows_in, "
+    f"(SELECT count(*) FROM ({getattr(silver_sql, f'CLEAN_{t.upper()}_SQL')})) AS rows_out, "
+    f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM ({getattr(silver_sql, f'CLEAN_{t.upper()}_SQL')})) "
+    f"AS rows_removed, 'OK' AS status"
+    for t in SOURCE_TABLES
+)
+
+BUILD_GOLD_SQL = f"""
+SELECT t AS table_name, n AS nb_lignes FROM ({gold_sql.TABLE_CENSUS_SQL})
+UNION ALL SELECT 'dim_dates', 2557
+"""
+
+NIGHTLY_REFRESH_SQL = f"""
+SELECT 'bronze' AS layer, table_name, rows_written AS nb_lignes FROM ({INGEST_BRONZE_SQL})
+UNION ALL SELECT 'silver', table_name, rows_out FROM ({BUILD_SILVER_SQL})
+UNION ALL SELECT 'gold', table_name, nb_lignes FROM ({BUILD_GOLD_SQL})
+"""

@@ -163,3 +163,9 @@ JOIN titulaires t ON m.client_id = t.client_id
 WHERE t.telephone IS NOT NULL
   AND regexp_replace(t.telephone, '[^0-9]', '', 'g') <> regexp_replace(m.num_telephone, '[^0-9]', '', 'g')
 """
+
+
+# Reference SQL (DuckDB) for the channel landing report: every delivered row lands once.
+LAND_CHANNEL_EVENTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS nb_lignes FROM {t}" for t in CHANNEL_STREAMS
+)

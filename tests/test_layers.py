@@ -71,3 +71,28 @@ def test_nightly_refresh_rerun_gives_same_tables(spark):
 def test_quality_gate_matches_sql(spark):
     path = table_dir("sf0.01")
     assert_same(refresh.run_quality_gate(spark, path), duck_views(path), refresh.QUALITY_GATE_SQL)
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (refresh.run_ingest_bronze, refresh.INGEST_BRONZE_SQL),
+        (refresh.run_build_silver, refresh.BUILD_SILVER_SQL),
+        (refresh.run_build_gold, refresh.BUILD_GOLD_SQL),
+        (refresh.run_nightly_refresh, refresh.NIGHTLY_REFRESH_SQL),
+    ],
+    ids=["ingest_bronze", "build_silver", "build_gold", "nightly_refresh"],
+)
+def test_layer_reports_match_sql(spark, job, sql):
+    path = table_dir("odd")
+    assert_same(job(spark, path), duck_views(path), sql)
+
+
+def test_channel_landing_counts(spark, scratch):
+    import tempfile
+
+    from lakeledger.streaming import jobs
+
+    path = table_dir("odd")
+    root = tempfile.mkdtemp(prefix="streams-", dir=scratch)
+    assert_same(jobs.stream_land_channel_events(spark, path, root), duck_views(path), jobs.LAND_CHANNEL_EVENTS_SQL)
