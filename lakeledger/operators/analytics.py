@@ -327,12 +327,18 @@ def client_360(
 # ---------------------------------------------------------------- sketches
 
 
-def approx_daily_active_accounts(mouvements: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct accounts per day; mergeable partial sketches."""
+def approx_daily_active_accounts(mouvements: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """HLL sketch estimate of distinct accounts per day; mergeable partial sketches.
+
+    The sketch keeps a list of hash coupons while a day is small, so small
+    counts come out exact, and switches to 2^14 registers (about 0.8 % relative
+    standard error) for large days.  Partial sketches merge map-side, so only
+    one fixed-size sketch per day and task is shuffled.
+    """
     return (
         mouvements.filter(F.col("compte_id").isNotNull() & F.col("date_transaction").isNotNull())
         .groupBy(utc_date("date_transaction").alias("jour"))
-        .agg(F.approx_count_distinct("compte_id", rsd).cast("double").alias("nb_comptes_estime"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("compte_id", lg_config_k)).cast("double").alias("nb_comptes_estime"))
     )
 
 
