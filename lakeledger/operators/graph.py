@@ -3,9 +3,10 @@
 The alternating large-star / small-star algorithm (Kiveris et al., "Connected
 Components in MapReduce and Beyond", SoCC 2014) links every node to the
 smallest node of its component in O(log n) rounds.  Each round is a
-``groupBy`` (map-side combined) and a join on the node id; lineage is cut
-every round with a reliable checkpoint, so a lost executor recomputes one
-round, not the whole loop.  The driver only reads one count per round.
+``groupBy`` (map-side combined) and a join on the node id, and its edges are
+stored on shared storage, so a lost executor recomputes one round, not the
+whole loop.  Rounds go on until the edges are stars; the driver only learns
+whether they are.
 """
 
 from __future__ import annotations
@@ -13,59 +14,74 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeledger.sources.lakehouse import settle
+
+
+def join_hot(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows whose bigint ``key`` may be one value in a large share of them.
+
+    ``facts`` holds one row per key, usually an aggregate of ``rows``.  Spark
+    would reuse that aggregate's partitioning and then has to keep all rows of
+    a key in one task.  The complemented key makes both sides shuffle for this
+    join alone, which adaptive execution may split.
+    """
+    k = "__complement"
+    right = facts.withColumn(k, F.bitwise_not(F.col(key))).drop(key)
+    return rows.withColumn(k, F.bitwise_not(F.col(key))).join(right, k, how).drop(k)
+
+
+def _with_smallest(pairs: DataFrame) -> DataFrame:
+    """Add ``m``: the smallest of a node ``a`` and all its neighbours ``b``."""
+    smallest = pairs.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    return join_hot(pairs, smallest, "a")
 
-def _canonical(edges: DataFrame) -> DataFrame:
-    """Undirected edges as (u, v) with u > v, without self-loops or repeats."""
-    return (
-        edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
-        .filter(F.col("u") != F.col("v"))
-        .distinct()
-    )
+
+def _edges(pairs: DataFrame) -> DataFrame:
+    return pairs.filter(F.col("u") != F.col("v")).distinct()
 
 
 def _large_star(e: DataFrame) -> DataFrame:
-    # For each node u, link its larger neighbours to min(N(u) ∪ {u}).
+    # For each node a, link its larger neighbours to min(N(a) ∪ {a}).
     both = e.select(F.col("u").alias("a"), F.col("v").alias("b")).unionByName(
         e.select(F.col("v").alias("a"), F.col("u").alias("b"))
     )
-    m = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-    larger = both.filter(F.col("b") > F.col("a"))
-    return (
-        larger.join(m, "a")
-        .select(F.col("b").alias("u"), F.col("m").alias("v"))
-        .filter(F.col("u") != F.col("v"))
-        .distinct()
-    )
+    larger = _with_smallest(both).filter(F.col("b") > F.col("a"))
+    return _edges(larger.select(F.col("b").alias("u"), F.col("m").alias("v")))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
-    # For each node u, link u and its smaller neighbours to min(N(u) ∪ {u}).
-    m = e.groupBy("u").agg(F.min("v").alias("m"))
-    linked = e.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    self_link = m.select("u", F.col("m").alias("v"))
-    return linked.unionByName(self_link).filter(F.col("u") != F.col("v")).distinct()
+    # For each node u, link u and its smaller neighbours to the smallest of them.
+    linked = _with_smallest(e.select(F.col("u").alias("a"), F.col("v").alias("b")))
+    ends = F.explode(F.array("a", "b")).alias("u")
+    return _edges(linked.select(ends, F.col("m").alias("v")))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _are_stars(e: DataFrame) -> bool:
+    """Whether each node has one larger-to-smaller edge at most and no centre has any."""
+    ends = e.select(F.col("u").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into")).unionByName(
+        e.select(F.col("v").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("into"))
+    )
+    roles = ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into"))
+    return roles.filter((F.col("out") > 1) | ((F.col("out") > 0) & (F.col("into") > 0))).isEmpty()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component``: every node of the edge list with the smallest node of its component.
 
-    ``edges`` has columns ``src`` and ``dst``; direction is ignored.
+    ``edges`` has bigint columns ``src`` and ``dst``; direction, repeats and
+    self-links are allowed.
     """
-    e = _canonical(edges).checkpoint()
-    previous = None
-    for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint()
-        # Converged when every edge points straight at its component's smallest node.
-        signature = e.agg(F.count(F.lit(1)).alias("n"), F.sum(F.hash("u", "v").cast("long")).alias("h")).first()
-        state = (signature["n"], signature["h"])
-        if state == previous:
-            break
-        previous = state
-    # Nodes come from the raw edges, so an account seen only in a self-transfer is its own network.
-    nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-    labels = e.select(F.col("u").alias("node"), F.col("v").alias("component"))
-    return nodes.join(labels, "node", "left").select(
-        "node", F.coalesce(F.col("component"), F.col("node")).alias("component")
+    ordered = edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct()
+    nodes = settle(ordered, "component-edges")
+    e = _edges(nodes)
+    while not _are_stars(e):
+        e = settle(_small_star(_large_star(e)), "component-round")
+    # A node seen only in a self-link, and the centre of each star, is its own component's smallest.
+    centres = nodes.filter(F.col("u") == F.col("v")).select("u", "v").unionByName(e.select(F.col("v").alias("u"), "v"))
+    return (
+        e.unionByName(centres)
+        .groupBy(F.col("u").alias("node"))
+        .agg(F.min("v").alias("component"))
     )
 
 
@@ -75,6 +91,6 @@ def transfer_rings(virements: DataFrame) -> DataFrame:
     edges = links.select(F.col("compte_source_id").alias("src"), F.col("compte_destinataire_id").alias("dst"))
     cc = connected_components(edges)
     sizes = cc.groupBy("component").agg(F.count(F.lit(1)).alias("taille"))
-    return cc.join(sizes, "component").select(
+    return join_hot(cc, sizes, "component").select(
         F.col("node").alias("compte_id"), F.col("component").alias("composante"), "taille"
     )

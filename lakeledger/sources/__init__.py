@@ -8,7 +8,7 @@ from lakeledger.sources.files import (
     read_sources,
     source_path,
 )
-from lakeledger.sources.lakehouse import Lakehouse, fresh_folder, shared_root
+from lakeledger.sources.lakehouse import Lakehouse, fresh_folder, settle, shared_root
 
 __all__ = [
     "Lakehouse",
@@ -18,6 +18,7 @@ __all__ = [
     "read_jdbc",
     "read_source",
     "read_sources",
+    "settle",
     "shared_root",
     "source_path",
 ]
