@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,45 +29,55 @@ MAX_BITS = 3
 BIT_BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 #: Characters of the lines compared in one task.
 BLOCK_CHARS = 4_000_000
-#: Word hashes that a task remembers.
-KNOWN_WORDS = 400_000
-
 _WORD = re.compile(r"\w+")
+_FACTOR = 0x9E3779B97F4A7C15
+_INVERSE = pow(_FACTOR, -1, 1 << 64)
+
+
+@lru_cache(maxsize=1)
+def _in_words() -> np.ndarray:
+    """Whether each code point belongs to words: letters, digits and the underscore."""
+    return np.fromiter((chr(i).isalnum() or i == 95 for i in range(0x110000)), bool, 0x110000)
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: str) -> int:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        found = self[word] = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
-        return found
+def _range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of values, wherever it lies."""
+    powers = np.full(len(values) + 1, _FACTOR, np.uint64)
+    inverse = np.full(len(values) + 1, _INVERSE, np.uint64)
+    powers[0] = inverse[0] = 1
+    np.cumprod(powers, out=powers)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum((values + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93) * powers[:-1], out=sums[1:])
+    found = (sums[ends] - sums[starts]) * np.cumprod(inverse)[starts]
+    found = (found ^ (found >> np.uint64(32))) * np.uint64(0xA0761D6478BD642F)
+    found = (found ^ (found >> np.uint64(29))) * np.uint64(0xE7037ED1A0B428DB)
+    return found ^ (found >> np.uint64(32))
 
 
-def line_sketches(text: str | None, min_words: int, word_hash: dict) -> list[tuple[int, int, int, int]]:
+def line_sketches(text: str | None, min_words: int) -> list[tuple[int, int, int, int]]:
     """(line number, hash of the normal form, SimHash, characters) of each line with ``min_words`` words or more."""
-    found, words, starts = [], [], []
-    for number, line in enumerate((text or "").lower().split("\n")):
-        w = _WORD.findall(line)
-        if len(w) >= min_words:
-            normal = " ".join(w)
-            starts.append(len(words))
-            words += w
-            found.append((number, xxhash.xxh3_64_intdigest(normal.encode("utf-8", "surrogatepass")), len(normal)))
-    if not found:
+    code = np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), np.uint32)
+    inside = np.concatenate([[False], _in_words()[code], [False]])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    begin, end = edges[::2], edges[1::2]
+    line = np.searchsorted(np.flatnonzero(code == 10), begin)
+    first = np.flatnonzero(np.append(True, line[1:] != line[:-1])) if len(line) else line
+    last = np.append(first[1:], len(line))[: len(first)]
+    long = last - first >= min_words
+    if not long.any():
         return []
-    hashes = np.fromiter(map(word_hash.__getitem__, words), np.uint64, len(words))
-    votes = np.add.reduceat(np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64), starts, axis=0, dtype=np.int32)
-    lengths = np.diff([*starts, len(words)])
-    simhash = np.packbits(2 * votes > lengths[:, None], axis=1).view(np.int64).ravel().tolist()
-    return [(n, h - (h >> 63 << 64), s, size) for (n, h, size), s in zip(found, simhash)]
+    words = _range_hashes(code.astype(np.uint64), begin, end)
+    lines = _range_hashes(words, first, last)[long].view(np.int64)
+    votes = np.add.reduceat(np.unpackbits(words.view(np.uint8)).reshape(-1, 64), first, axis=0, dtype=np.int32)
+    simhash = np.packbits(2 * votes > (last - first)[:, None], axis=1).view(np.int64).ravel()[long]
+    chars = (np.add.reduceat(end - begin, first) + last - first - 1)[long]
+    return list(zip(line[first][long].tolist(), lines.tolist(), simhash.tolist(), chars.tolist()))
 
 
 def _lines_of(min_words: int):
     @F.pandas_udf("array<struct<line:int,line_id:bigint,simhash:bigint,chars:bigint>>")
-    def lines(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        word_hash = _WordHashes()
-        for batch in texts:
-            yield pd.Series([line_sketches(t, min_words, word_hash) for t in batch], dtype=object)
+    def lines(texts: pd.Series) -> pd.Series:
+        return pd.Series([line_sketches(t, min_words) for t in texts], dtype=object)
 
     return lines
 
@@ -87,8 +97,10 @@ def _close_hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _linked_hashes(keys: np.ndarray, hashes: np.ndarray) -> pd.DataFrame:
     starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.array([], int)
     ends = np.append(starts[1:], len(keys))
-    src, dst = [], []
-    for a, b in zip(starts[ends - starts > 1], ends[ends - starts > 1]):
+    two = starts[ends - starts == 2]
+    two = two[np.bitwise_count(hashes[two] ^ hashes[two + 1]) <= MAX_BITS]
+    src, dst = hashes[two].tolist(), hashes[two + 1].tolist()
+    for a, b in zip(starts[ends - starts > 2], ends[ends - starts > 2]):
         found = hashes[a:b]
         for i, j in linked_positions(found, lambda i, j: True):
             src.append(found[i])
@@ -108,10 +120,26 @@ def linked_positions(hashes: np.ndarray, similar) -> list[tuple[int, int]]:
     return links
 
 
+def _shared_start(a: str, b: str) -> int:
+    """Length of the longest common beginning, by halving."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
 def edit_distance(a: str, b: str) -> int:
     """Levenshtein distance, with the columns of the table as bits of one integer (Myers 1999, Hyyrö 2001)."""
-    if not a:
-        return len(b)
+    same = _shared_start(a, b)
+    a, b = a[same:], b[same:]
+    same = _shared_start(a[::-1], b[::-1])
+    a, b = a[: len(a) - same], b[: len(b) - same]
+    if not a or not b:
+        return len(a) + len(b)
     where: dict[str, int] = {}
     for i, c in enumerate(a):
         where[c] = where.get(c, 0) | 1 << i
@@ -162,11 +190,9 @@ def linked_lines(lines: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     found = texts.join(wanted, "row").select("block", "node", F.split("text", "\n")[F.col("line")].alias("text"))
 
     def read(node: int, text: str | None) -> tuple[int, str] | None:
-        sketch = line_sketches(text, 1, word_hash)
+        sketch = line_sketches(text, 1)
         return (sketch[0][2], " ".join(_WORD.findall(text.lower()))) if sketch and sketch[0][1] == node else None
 
-    word_hash = _WordHashes()
-
     def links(items: list[tuple[int, str]]) -> list[tuple[int, int]]:
         def similar(i: int, j: int) -> bool:
             a, b = items[i][1], items[j][1]
