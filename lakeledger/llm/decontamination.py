@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 MASKS = ("11011011", "1110010111", "111111")
 #: Benchmark words whose hashes are joined at a time; a larger benchmark takes several passes over the documents.
 WORDS_PER_PASS = 2_000_000
-#: Aligned words of a leak at least, or the whole item if it is shorter, and the share of them that must agree.
+#: Aligned words of a leak at least, or the whole item if it is shorter, and the percentage of them that must agree.
 MIN_WORDS = 10
-MIN_AGREEMENT = 0.8
+MIN_AGREEMENT = 80
 
 _WORD = re.compile(r"\w+")
 LEAKS = "item_id bigint, agreeing_words int, first_word int, last_word int"
@@ -87,17 +87,17 @@ class SeedIndex:
         return [(self.items[i][0], *found) for i, found in sorted(best.items())]
 
     def _stretch(self, text: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int] | None:
-        """The stretch with most agreement when the item's first word lies at ``shift`` in the text."""
+        """The longest stretch with enough agreement when the item's first word lies at ``shift`` in the text."""
         start, stop = max(0, shift), min(len(text), shift + len(item))
         same = text[start:stop] == item[start - shift : stop - shift]
-        # A replaced word costs as much as makes the required share break even.
-        gain = np.append(0.0, np.cumsum(np.where(same, 1 - MIN_AGREEMENT, -MIN_AGREEMENT)))
-        ahead = gain - np.minimum.accumulate(gain)
-        last = int(np.argmax(ahead))
-        first = int(np.argmin(gain[: last + 1]))
-        if last - first < min(MIN_WORDS, len(item)):
+        # Of a stretch that agrees just enough, the gains and losses of its words cancel out.
+        gain = np.append(0, np.cumsum(np.where(same, 100 - MIN_AGREEMENT, -MIN_AGREEMENT)))
+        first = np.searchsorted(-np.minimum.accumulate(gain), -gain)
+        last = int(np.argmax(np.arange(len(gain)) - first))
+        agreeing = np.flatnonzero(same[first[last] : last]) + int(first[last])
+        if not len(agreeing) or agreeing[-1] - agreeing[0] + 1 < min(MIN_WORDS, len(item)):
             return None
-        return int(same[first:last].sum()), start + first, start + last - 1
+        return len(agreeing), start + int(agreeing[0]), start + int(agreeing[-1])
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
