@@ -42,10 +42,12 @@ def high_amount_alerts(fact: DataFrame, bands=AMOUNT_BANDS) -> DataFrame:
 
 def burst_windows(fact: DataFrame, size: str = "10 minutes") -> DataFrame:
     """Count and amount per account and tumbling window (all windows, before the threshold)."""
-    rows = fact.filter(F.col("compte_id").isNotNull())
-    return rows.groupBy("compte_id", F.window("date_transaction", size).alias("w")).agg(
+    # One composite key: rows that an earlier join placed by account are dealt out
+    # anew by account and window, so a busy account doesn't stay in one task.
+    rows = fact.filter(F.col("compte_id").isNotNull()).withColumn("w", F.window("date_transaction", size))
+    return rows.groupBy(F.struct("compte_id", "w").alias("k")).agg(
         F.count(F.lit(1)).alias("nb_transactions"), F.sum("montant").alias("montant_total")
-    ).select(
+    ).select("k.*", "nb_transactions", "montant_total").select(
         "compte_id",
         F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"),

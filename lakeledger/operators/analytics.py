@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeledger.functions.columns import hours_between, month_start, normalise_spaces, utc_date
+from lakeledger.operators.graph import join_hot
 from lakeledger.operators.ranking import global_rank_desc
 
 
@@ -99,7 +100,7 @@ def late_arrival_report(mouvements: DataFrame, late_hours: float = 24.0) -> Data
     late_micros = int(late_hours * 3_600_000_000)
     late = (F.unix_micros("date_creation") - F.unix_micros("date_transaction")) > F.lit(late_micros)
     return (
-        mouvements.filter(F.col("date_transaction").isNotNull())
+        mouvements.filter(F.col("date_transaction").isNotNull() & F.col("date_creation").isNotNull())
         .groupBy(utc_date("date_creation").alias("arrival_date"))
         .agg(
             _count().alias("nb_lignes"),
@@ -173,9 +174,9 @@ def mobile_usage_summary(mobile: DataFrame) -> DataFrame:
 def amount_outliers(fact: DataFrame, min_rows: int = 10, sigmas: float = 3.0) -> DataFrame:
     """Transactions more than ``sigmas`` population standard deviations from their account's mean.
 
-    Account statistics come from a map-side-combined aggregate; the join back
-    to the rows is on ``compte_id`` with one statistics row per account, which
-    adaptive execution splits when one account dominates.
+    Account statistics come from a map-side-combined aggregate.  The join back
+    to the rows shuffles on its own key, so adaptive execution may split an
+    account that dominates.
     """
     rows = fact.filter(F.col("compte_id").isNotNull()).select("transaction_id", "compte_id", "montant")
     amount = F.col("montant").cast("double")
@@ -185,7 +186,7 @@ def amount_outliers(fact: DataFrame, min_rows: int = 10, sigmas: float = 3.0) ->
         .filter((F.col("n") >= min_rows) & (F.col("ecart_type") > 0))
         .drop("n")
     )
-    j = rows.join(stats, "compte_id")
+    j = join_hot(rows, stats, "compte_id")
     z = (amount - F.col("moyenne")) / F.col("ecart_type")
     return j.filter(F.abs(amount - F.col("moyenne")) > F.lit(sigmas) * F.col("ecart_type")).select(
         "transaction_id", "compte_id", "montant", "moyenne", "ecart_type", z.alias("z")

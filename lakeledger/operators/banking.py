@@ -16,12 +16,14 @@ DAYS_PER_TERM = 30
 
 
 def monthly_instalment():
-    """Fixed instalment P·r·(1+r)^n / ((1+r)^n − 1), r = yearly % / 1200, or P / n at rate 0."""
+    """Fixed instalment P·r / (1 − (1+r)^−n), r = yearly % / 1200, or P / n at rate 0.
+
+    ``log1p`` and ``expm1`` keep the digits that 1 + r and the difference lose at low rates.
+    """
     p = F.col("montant").cast("double")
     r = F.col("taux_interet").cast("double") / F.lit(1200.0)
     n = F.col("duree_mois").cast("double")
-    growth = F.pow(F.lit(1.0) + r, n)
-    annuity = p * r * growth / (growth - F.lit(1.0))
+    annuity = p * r / -F.expm1(-n * F.log1p(r))
     flat = F.col("montant") / F.col("duree_mois")
     raw = F.when(F.col("taux_interet") == 0, flat.cast("double")).otherwise(annuity)
     return F.bround(raw, 2).cast("decimal(15,2)")

@@ -37,16 +37,19 @@ def audit_constraints(df: DataFrame, table: TableSpec) -> DataFrame:
         F.count(F.lit(1)).alias("__rows"),
         *[expr.alias(f"__v{i}") for i, (_, _, expr) in enumerate(row_aggs)],
     )
-    for i, (kind, col, _) in enumerate(row_aggs):
-        checks.append(
-            total.select(
+    if row_aggs:
+        # One row holds all counts; unfolding it keeps the table to a single scan.
+        counts = [
+            F.struct(
                 F.lit(table.name).alias("table_name"),
                 F.lit(kind).alias("constraint_type"),
                 F.lit(col).alias("columns"),
                 F.col("__rows").alias("checked_rows"),
                 F.col(f"__v{i}").cast("bigint").alias("violations"),
             )
-        )
+            for i, (kind, col, _) in enumerate(row_aggs)
+        ]
+        checks.append(total.select(F.inline(F.array(*counts))))
     keys = [("primary_key", (table.key,))] + [("unique", u) for u in table.unique]
     for kind, cols in keys:
         if any(c not in df.columns for c in cols):

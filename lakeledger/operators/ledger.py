@@ -92,25 +92,33 @@ def monthly_account_statement(mouvements: DataFrame) -> DataFrame:
 def velocity_features_24h(fact: DataFrame) -> DataFrame:
     """Per transaction: the account's count and amount over (t - 24h, t].
 
-    Each row is placed in its own day bucket as a target and in the next day's
-    bucket as context, so a (account, day) partition holds everything its
-    targets' 24-hour frames can reach.
+    A row counts from its time on and stops counting 24 hours later, so a
+    running total over these two events gives the frame's totals in one pass,
+    however many rows it holds.  Days are totalled apart: a day begins with
+    the rows of the day before, which may still count.
     """
     rows = fact.filter(F.col("compte_id").isNotNull() & F.col("date_transaction").isNotNull()).select(
         "transaction_id", "compte_id", "date_transaction", "montant"
     )
-    rows = rows.withColumn("__t", F.unix_micros("date_transaction")).withColumn(
-        "__day", F.floor(F.col("__t") / F.lit(DAY_MICROS))
-    )
-    targets = rows.withColumn("__target", F.lit(True))
-    context = rows.withColumn("__day", F.col("__day") + 1).withColumn("__target", F.lit(False))
-    both = targets.unionByName(context)
+    t = F.unix_micros("date_transaction")
+    day = F.floor(t / F.lit(DAY_MICROS))
+
+    def event(at, in_day, sign: int, target: bool):
+        return F.struct(
+            at.alias("t"), in_day.alias("day"), F.lit(sign).alias("sign"), F.lit(target).alias("target")
+        )
+
+    events = F.array(event(t, day, 1, True), event(t, day + 1, 1, False), event(t + DAY_MICROS, day + 1, -1, False))
+    both = rows.withColumn("__e", F.explode(events))
+    # One composite key: it isn't met by rows placed by account, so each day is dealt out by itself.
     frame = (
-        Window.partitionBy("compte_id", "__day").orderBy("__t").rangeBetween(-(DAY_MICROS - 1), 0)
+        Window.partitionBy(F.struct("compte_id", "__e.day"))
+        .orderBy("__e.t")
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        both.withColumn("nb_24h", F.count(F.lit(1)).over(frame))
-        .withColumn("montant_24h", F.sum("montant").over(frame).cast("decimal(25,2)"))
-        .filter(F.col("__target"))
+        both.withColumn("nb_24h", F.sum(F.col("__e.sign").cast("bigint")).over(frame))
+        .withColumn("montant_24h", F.sum(F.col("montant") * F.col("__e.sign")).over(frame).cast("decimal(25,2)"))
+        .filter(F.col("__e.target"))
         .select("transaction_id", "compte_id", "date_transaction", "nb_24h", "montant_24h")
     )

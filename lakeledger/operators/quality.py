@@ -123,17 +123,19 @@ def run_suite(df: DataFrame, table: str, rules: Sequence[Rule]) -> DataFrame:
             ev, un = _row_rule_exprs(r)
             aggs += [ev.cast("bigint").alias(f"e{i}"), un.cast("bigint").alias(f"u{i}")]
         one = df.agg(*aggs)
-        for i, r in enumerate(row_rules):
-            parts.append(
-                one.select(
-                    F.lit(table).alias("table_name"),
-                    F.lit(r.kind).alias("rule"),
-                    F.lit(",".join(r.columns)).alias("columns"),
-                    F.col(f"e{i}").alias("evaluated"),
-                    F.col(f"u{i}").alias("unexpected"),
-                    F.lit(float(r.mostly)).alias("mostly"),
-                )
+        results = [
+            F.struct(
+                F.lit(table).alias("table_name"),
+                F.lit(r.kind).alias("rule"),
+                F.lit(",".join(r.columns)).alias("columns"),
+                F.col(f"e{i}").alias("evaluated"),
+                F.col(f"u{i}").alias("unexpected"),
+                F.lit(float(r.mostly)).alias("mostly"),
             )
+            for i, r in enumerate(row_rules)
+        ]
+        # One row holds all counts; unfolding it keeps the table to a single scan.
+        parts.append(one.select(F.inline(F.array(*results))))
     for r in rules:
         if r.kind in ("expect_unique", "expect_compound_unique"):
             parts.append(

@@ -25,7 +25,7 @@ def global_rank_desc(df: DataFrame, value_col: str, rank_col: str = "rang", rang
         .withColumn("__v", F.col(value_col).cast("double"))
     )
     probs = [i / ranges for i in range(1, ranges)]
-    cuts = values.agg(F.percentile_approx("__v", probs, 10_000).alias("q")).first()["q"] or []
+    cuts = values.agg(F.percentile_approx("__v", probs, 10_000).alias("q")).first()["q"] or [0.0]
     splits = [float("-inf"), *sorted(set(float(c) for c in cuts)), float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="__v", outputCol="__b").transform(values)
 

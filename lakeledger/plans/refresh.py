@@ -30,9 +30,13 @@ AS_OF = cleaning.DEFAULT_AS_OF
 
 
 class RefreshFailed(RuntimeError):
-    def __init__(self, step: str, failed: list[str], report: DataFrame):
-        super().__init__(f"{step}: failed tables {failed}")
+    """A step that some tables failed; ``errors`` says why, by table."""
+
+    def __init__(self, step: str, failed: list[str], report: DataFrame, errors: dict[str, str] | None = None):
+        reasons = "".join(f"; {t}: {e[:300]}" for t, e in (errors or {}).items())
+        super().__init__(f"{step}: failed tables {failed}{reasons}")
         self.failed = failed
+        self.errors = errors or {}
         self.report = report
 
 
@@ -69,19 +73,20 @@ def ingest_bronze(
 ) -> DataFrame:
     """Copy each source extract, read with its declared schema, to ``bronze.<table>``."""
     configure(spark)
-    rows = []
+    rows, errors = [], {}
     for t in tables or SOURCE_TABLES:
         try:
             df = read_declared(spark, source_dir, t)
             n_read = df.count()
             n_written = _write_counted(lake, df.withColumn("ingestion_date", _clock(at)), "bronze", t)
             rows.append((t, n_read, n_written, "OK"))
-        except Exception:
+        except Exception as error:
+            errors[t] = str(error)
             rows.append((t, None, None, "FAILED"))
     report = spark.createDataFrame(rows, INGEST_SCHEMA)
     failed = [r[0] for r in rows if r[3] != "OK"]
     if failed and raise_on_failure:
-        raise RefreshFailed("bronze", failed, report)
+        raise RefreshFailed("bronze", failed, report, errors)
     return report
 
 
@@ -109,7 +114,7 @@ def build_silver(
 ) -> DataFrame:
     """Clean each bronze table with its rules into ``silver.<table>``, stamped with ``silver_date``."""
     configure(spark)
-    rows = []
+    rows, errors = [], {}
     for t in tables or SOURCE_TABLES:
         try:
             bronze = lake.read("bronze", t)
@@ -117,12 +122,13 @@ def build_silver(
             silver = cleaning.cleaner_for(t, as_of).clean(bronze).withColumn("silver_date", _clock(at))
             n_out = _write_counted(lake, silver, "silver", t)
             rows.append((t, n_in, n_out, n_in - n_out, "OK"))
-        except Exception:
+        except Exception as error:
+            errors[t] = str(error)
             rows.append((t, None, None, None, "FAILED"))
     report = spark.createDataFrame(rows, SILVER_SCHEMA)
     failed = [r[0] for r in rows if r[4] != "OK"]
     if failed and raise_on_failure:
-        raise RefreshFailed("silver", failed, report)
+        raise RefreshFailed("silver", failed, report, errors)
     return report
 
 

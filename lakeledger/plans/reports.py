@@ -525,7 +525,7 @@ LATE_ARRIVAL_REPORT_SQL = """
 WITH m AS (
     SELECT CAST(timezone('UTC', date_creation) AS DATE) AS arrival_date,
            (epoch_us(date_creation) - epoch_us(date_transaction)) / 3600e6 AS retard
-    FROM (SELECT DISTINCT * FROM mouvements) WHERE date_transaction IS NOT NULL
+    FROM (SELECT DISTINCT * FROM mouvements) WHERE date_transaction IS NOT NULL AND date_creation IS NOT NULL
 )
 SELECT arrival_date, count(*) AS nb_lignes, count(*) FILTER (WHERE retard > 24) AS nb_late,
        max(retard) AS max_retard_heures

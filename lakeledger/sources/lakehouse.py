@@ -40,6 +40,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder, such as an extract in several part files."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(files.exists(hpath) and files.getFileStatus(hpath).isDirectory())
+
+
 def fresh_folder(spark: SparkSession, prefix: str) -> str:
     """A new, unused folder under the session's shared root."""
     return f"{shared_root(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from lakeledger.schemas import spec
 from lakeledger.session import configure
+from lakeledger.sources.files import source_path
+from lakeledger.sources.lakehouse import is_folder
 
 BATCH_COL = "batch_id"
 
@@ -31,14 +33,18 @@ def read_events(
 ) -> DataFrame:
     """A typed stream of a table's arriving files in ``source_dir``.
 
-    ``file_pattern`` selects the table's files in a shared folder (by default
-    ``<table>.parquet`` and ``<table>-*.parquet``).
+    Files arrive in the folder ``<table>.parquet`` if there is one, else
+    beside those of other tables, where ``file_pattern`` selects them (by
+    default ``<table>.parquet`` and ``<table>-*.parquet``).
     """
     configure(spark)
     reader = spark.readStream.schema(spec(table).extract_schema())
-    reader = reader.option("pathGlobFilter", file_pattern or f"{{{table}.parquet,{table}-*.parquet}}")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    own = source_path(source_dir, table)
+    if file_pattern is None and is_folder(spark, own):
+        return reader.parquet(own)
+    reader = reader.option("pathGlobFilter", file_pattern or f"{{{table}.parquet,{table}-*.parquet}}")
     return reader.parquet(source_dir)
 
 
