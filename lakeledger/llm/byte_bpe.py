@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 #: Cuts texts into pieces for the rank files of byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded pieces that a task remembers.
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 1_000_000
 #: Bytes of a short piece at most; a power of two.
 SHORT = 32
 #: Characters of the texts whose pieces are encoded together.
