@@ -157,6 +157,18 @@ def edit_distance(a: str, b: str) -> int:
     return distance
 
 
+def similar_lines(a: list[str], b: list[str], percent: int) -> bool:
+    """Whether the edits between two lines of words leave ``percent`` of the longer one."""
+    x, y = " ".join(a), " ".join(b)
+    allowed = (100 - percent) * max(len(x), len(y)) // 100
+    if abs(len(x) - len(y)) > allowed:
+        return False
+    # Replacing word by word is one way to edit, so its cost is never too low.
+    if len(a) == len(b) and sum(max(len(v), len(w)) for v, w in zip(a, b) if v != w) <= allowed:
+        return True
+    return edit_distance(x, y) <= allowed
+
+
 def linked_lines(lines: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """``line_id, component``: lines linked with another line, under the smallest ``line_id`` of their group.
 
@@ -183,25 +195,20 @@ def linked_lines(lines: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     alone = hashes.filter("n > 1").select(F.col("simhash").alias("src"), F.col("simhash").alias("dst"))
     groups = connected_components(close.unionByName(alone)).withColumnRenamed("node", "simhash")
     members = distinct.join(groups, "simhash").select(
-        F.col("line_id").alias("node"), "component", F.col("chars").alias("weight"), "row", "line"
+        F.col("line_id").alias("node"), "component", F.col("chars").alias("weight"), "row", "line", "simhash"
     )
     members = settle(members, "similar-lines")
-    wanted = blocks(members, BLOCK_CHARS).join(members.select("node", "row", "line"), "node")
-    found = texts.join(wanted, "row").select("block", "node", F.split("text", "\n")[F.col("line")].alias("text"))
-
-    def read(node: int, text: str | None) -> tuple[int, str] | None:
-        sketch = line_sketches(text, 1)
-        return (sketch[0][2], " ".join(_WORD.findall(text.lower()))) if sketch and sketch[0][1] == node else None
-
-    def links(items: list[tuple[int, str]]) -> list[tuple[int, int]]:
-        def similar(i: int, j: int) -> bool:
-            a, b = items[i][1], items[j][1]
-            longer = max(len(a), len(b))
-            return 100 * abs(len(a) - len(b)) <= (100 - percent) * longer and (
-                100 * edit_distance(a, b) <= (100 - percent) * longer
-            )
-
-        return linked_positions(np.array([h for h, _ in items], np.int64), similar)
+    wanted = blocks(members, BLOCK_CHARS).join(members.select("node", "row", "line", "simhash"), "node")
+    line = F.concat_ws(" ", F.col("simhash").cast("string"), F.split("text", "\n")[F.col("line")])
+    found = texts.join(wanted, "row").select("block", "node", line.alias("text"))
+
+    def read(_: int, text: str) -> tuple[int, list[str]]:
+        simhash, _, line = text.partition(" ")
+        return int(simhash), _WORD.findall(line.lower())
+
+    def links(items: list[tuple[int, list[str]]]) -> list[tuple[int, int]]:
+        hashes = np.array([h for h, _ in items], np.int64)
+        return linked_positions(hashes, lambda i, j: similar_lines(items[i][1], items[j][1], percent))
 
     return connected_components(compare_blocks(found, read, links)).withColumnRenamed("node", "line_id")
 
