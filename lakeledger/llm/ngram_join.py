@@ -124,7 +124,11 @@ class _PrefixTree:
             differ = np.flatnonzero(first[start:m] != last[start:m])
             depth = start + int(differ[0]) if len(differ) else m
             cuts = []
-            if len(differ) or len(first) != len(last):
+            # Long paths are cut, so that a set that shares little is left after a part of them.
+            part = start + max(16, int(size[low:high].max()) // 8)
+            if depth > part:
+                depth, cuts = part, [low, high]
+            elif len(differ) or len(first) != len(last):
                 heads = [int(s[depth]) if len(s) > depth else -1 for s in sets[low:high]]
                 cuts = [low, *(low + i for i in range(1, high - low) if heads[i] != heads[i - 1]), high]
             row += [depth, size[low:high].min(), size[low:high].max(), len(rows), max(0, len(cuts) - 1)]
@@ -162,6 +166,8 @@ def similar_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
         while len(nodes):
             low = tree.low[nodes]
             new = (changes[low] != changes[tree.high[nodes] - 1]) | (group[low] != group[x])
+            fits = np.minimum(size[x], tree.longest[nodes]) * (100 + percent) >= percent * (size[x] + tree.shortest[nodes])
+            new &= fits
             nodes, low, overlap = nodes[new], low[new], overlap[new]
             length = tree.depth[nodes] - tree.start[nodes]
             met = np.concatenate([[0], np.cumsum(in_probe[gram[_ranges(begin[low] + tree.start[nodes], length)]])])
