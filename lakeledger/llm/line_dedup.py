@@ -16,7 +16,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeledger.llm.linking import blocks, compare_blocks
@@ -169,16 +169,19 @@ def similar_lines(a: list[str], b: list[str], percent: int) -> bool:
     return edit_distance(x, y) <= allowed
 
 
-def linked_lines(lines: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """``line_id, row, line, simhash, chars, n``: each different line, one place that holds it, and its occurrences."""
+    # Aggregates take their rows in step, so all first values come from one row.
+    place = [F.first(c).alias(c) for c in ("row", "line", "simhash", "chars")]
+    return lines.groupBy("line_id").agg(*place, F.count(F.lit(1)).alias("n"))
+
+
+def linked_lines(distinct: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """``line_id, component``: lines linked with another line, under the smallest ``line_id`` of their group.
 
-    ``lines`` has ``row, line, line_id, simhash, chars``, and ``texts`` has the
-    ``row`` and ``text`` that they come from.
+    ``distinct`` comes from :func:`distinct_lines`, and ``texts`` has the
+    ``row`` and ``text`` that the lines lie in.
     """
-    distinct = lines.groupBy("line_id").agg(
-        F.min(F.struct("row", "line")).alias("at"), F.first("simhash").alias("simhash"), F.first("chars").alias("chars")
-    )
-    distinct = settle(distinct.select("line_id", "at.*", "simhash", "chars"), "distinct-lines")
     bits = [F.shiftrightunsigned("simhash", a).bitwiseAND((1 << width) - 1) for a, width in BIT_BLOCKS]
     keys = [
         (F.lit(n << 26).cast("long") + F.shiftleft(a, 13) + b).cast("int")
@@ -199,8 +202,15 @@ def linked_lines(lines: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     )
     members = settle(members, "similar-lines")
     wanted = blocks(members, BLOCK_CHARS).join(members.select("node", "row", "line", "simhash"), "node")
-    line = F.concat_ws(" ", F.col("simhash").cast("string"), F.split("text", "\n")[F.col("line")])
-    found = texts.join(wanted, "row").select("block", "node", line.alias("text"))
+    of_row = wanted.groupBy("row").agg(F.collect_list(F.struct("block", "node", "line", "simhash")).alias("wanted"))
+
+    def with_text(parts: Column) -> Column:
+        line = lambda w: F.concat_ws(" ", w.simhash.cast("string"), parts[w.line])
+        return F.transform("wanted", lambda w: F.struct(w.block.alias("block"), w.node.alias("node"), line(w).alias("text")))
+
+    # The array around the lines gives them a name, so that a text is split once and not for each line.
+    cut = F.transform(F.array(F.split("text", "\n")), with_text)[0]
+    found = texts.join(of_row, "row").select(F.explode(cut).alias("l")).select("l.*")
 
     def read(_: int, text: str) -> tuple[int, list[str]]:
         simhash, _, line = text.partition(" ")
@@ -225,10 +235,13 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 5, percent: int = 8
     texts = docs.select(row.alias("row"), "text").filter(F.col("text").isNotNull())
     lines = docs.select("doc_id", row.alias("row"), F.explode(_lines_of(min_words)("text")).alias("l"))
     lines = settle(lines.select("doc_id", "row", "l.*"), "lines")
-    linked = linked_lines(lines, texts, percent)
-    named = join_hot(lines.select("doc_id", "row", "line", "line_id"), linked, "line_id", "left").select(
-        "doc_id", "row", "line", F.coalesce("component", "line_id").alias("component")
-    )
+    distinct = settle(distinct_lines(lines), "distinct-lines")
+    linked = linked_lines(distinct, texts, percent)
+    # Lines that occur once and resemble no other are left behind here.
+    groups = distinct.filter("n > 1").select("line_id").join(linked, "line_id", "full")
+    groups = groups.select("line_id", F.coalesce("component", "line_id").alias("component"))
+    named = join_hot(lines.select("doc_id", "row", "line", "line_id"), groups, "line_id").drop("line_id")
+    named = settle(named, "recurring-lines")
     place = F.struct("doc_id", "row", "line")
     first = named.groupBy("component").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     repeated = join_hot(named, first.filter("first < last"), "component").filter(place != F.col("first"))
