@@ -108,15 +108,40 @@ def _linked_hashes(keys: np.ndarray, hashes: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"src": np.array(src, np.int64), "dst": np.array(dst, np.int64)})
 
 
-def linked_positions(hashes: np.ndarray, similar) -> list[tuple[int, int]]:
-    """Pairs within MAX_BITS that ``similar`` confirms, enough to connect every such pair."""
-    group, links = np.arange(len(hashes)), []
-    for i in range(len(hashes) - 1):
-        near = np.bitwise_count(hashes[i + 1 :] ^ hashes[i]) <= MAX_BITS
-        for j in np.flatnonzero(near & (group[i + 1 :] != group[i])) + i + 1:
+def _connect(at: np.ndarray, hashes: np.ndarray, similar, group: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Compare the positions ``at`` that lie within MAX_BITS and aren't connected yet; ``group`` follows the links."""
+    for n, i in enumerate(at[:-1]):
+        rest = at[n + 1 :]
+        near = np.bitwise_count(hashes[rest] ^ hashes[i]) <= MAX_BITS
+        for j in rest[near & (group[rest] != group[i])]:
             if group[j] != group[i] and similar(i, j):
                 group[group == group[j]] = group[i]
-                links.append((i, int(j)))
+                yield int(i), int(j)
+
+
+def linked_positions(hashes: np.ndarray, similar) -> list[tuple[int, int]]:
+    """Pairs within MAX_BITS that ``similar`` confirms, enough to connect every such pair."""
+    every = np.arange(len(hashes))
+    return list(_connect(every, hashes, similar, every.copy()))
+
+
+def linked_in_block(hashes: np.ndarray, similar) -> list[tuple[int, int]]:
+    """As :func:`linked_positions`, for many hashes: only those that agree on two blocks of bits meet."""
+    masks = [sum(((1 << width) - 1) << a for a, width in two) for two in combinations(BIT_BLOCKS, 2)]
+    group, links, bits = np.arange(len(hashes)), [], hashes.view(np.uint64)
+    for n, mask in enumerate(masks):
+
+        def new_and_similar(i: int, j: int) -> bool:
+            differ = int(bits[i] ^ bits[j])
+            return all(differ & met for met in masks[:n]) and similar(i, j)
+
+        keys = bits & np.uint64(mask)
+        order = np.argsort(keys, kind="stable")
+        edges = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) != 0, [True]]))
+        for k in np.flatnonzero(np.diff(edges) > 1):
+            at = order[edges[k] : edges[k + 1]]
+            if (group[at] != group[at[0]]).any():
+                links.extend(_connect(at, hashes, new_and_similar, group))
     return links
 
 
@@ -218,7 +243,7 @@ def linked_lines(distinct: DataFrame, texts: DataFrame, percent: int) -> DataFra
 
     def links(items: list[tuple[int, list[str]]]) -> list[tuple[int, int]]:
         hashes = np.array([h for h, _ in items], np.int64)
-        return linked_positions(hashes, lambda i, j: similar_lines(items[i][1], items[j][1], percent))
+        return linked_in_block(hashes, lambda i, j: similar_lines(items[i][1], items[j][1], percent))
 
     return connected_components(compare_blocks(found, read, links)).withColumnRenamed("node", "line_id")
 
