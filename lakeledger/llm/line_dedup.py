@@ -1,147 +1,161 @@
 """Removal of lines that other documents, or the same one, hold already.
 
 Lines are compared in normal form: lower-cased words without punctuation.
-Each gets a 64-bit SimHash of its words.  Two lines are linked when their
-hashes differ in three bits at most and their edit similarity reaches the
-threshold.  Of five blocks of bits at least two are then equal, so lines meet
-on pairs of blocks.  Of each group of linked lines one occurrence stays.
+Two lines are linked when their edit similarity reaches the threshold.  So
+that not all pairs are compared, each line gets keys from its sequences of
+characters (MinHash): lines that share many sequences most likely share a key.
+Of each group of linked lines one occurrence stays.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import combinations
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeledger.llm.linking import blocks, compare_blocks
+from lakeledger.llm.linking import LINK_SCHEMA, blocks, compare_blocks
 from lakeledger.operators.graph import connected_components, join_hot
 from lakeledger.sources.lakehouse import settle
 
-#: Bits in which the hashes of linked lines may differ.
-MAX_BITS = 3
-#: First bit and width of the blocks; lines within MAX_BITS agree on two of them.
-BIT_BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
+#: Keys of a line, and the minima that each is made of.  Of lines that are just 80 % similar, over nine in ten pairs share one.
+KEYS, MINIMA = 40, 4
+#: Characters of a hashed sequence, for lines with these numbers of characters.  Lines of similar length share a range.
+SEQUENCES = ((5, 0, 80), (7, 64, 1 << 62))
+#: Characters hashed at a time, so that they stay in the processor's cache.
+HASHED_CHARS = 50_000
 #: Characters of the lines compared in one task.
 BLOCK_CHARS = 4_000_000
 _WORD = re.compile(r"\w+")
-_FACTOR = 0x9E3779B97F4A7C15
-_INVERSE = pow(_FACTOR, -1, 1 << 64)
-
-
-@lru_cache(maxsize=1)
-def _in_words() -> np.ndarray:
-    """Whether each code point belongs to words: letters, digits and the underscore."""
-    return np.fromiter((chr(i).isalnum() or i == 95 for i in range(0x110000)), bool, 0x110000)
-
-
-def _range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each range of values, wherever it lies."""
-    powers = np.full(len(values) + 1, _FACTOR, np.uint64)
-    inverse = np.full(len(values) + 1, _INVERSE, np.uint64)
-    powers[0] = inverse[0] = 1
-    np.cumprod(powers, out=powers)
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum((values + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93) * powers[:-1], out=sums[1:])
-    found = (sums[ends] - sums[starts]) * np.cumprod(inverse)[starts]
-    found = (found ^ (found >> np.uint64(32))) * np.uint64(0xA0761D6478BD642F)
-    found = (found ^ (found >> np.uint64(29))) * np.uint64(0xE7037ED1A0B428DB)
-    return found ^ (found >> np.uint64(32))
-
-
-def line_sketches(text: str | None, min_words: int) -> list[tuple[int, int, int, int]]:
-    """(line number, hash of the normal form, SimHash, characters) of each line with ``min_words`` words or more."""
-    code = np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-    inside = np.concatenate([[False], _in_words()[code], [False]])
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    begin, end = edges[::2], edges[1::2]
-    line = np.searchsorted(np.flatnonzero(code == 10), begin)
-    first = np.flatnonzero(np.append(True, line[1:] != line[:-1])) if len(line) else line
-    last = np.append(first[1:], len(line))[: len(first)]
-    long = last - first >= min_words
-    if not long.any():
-        return []
-    words = _range_hashes(code.astype(np.uint64), begin, end)
-    lines = _range_hashes(words, first, last)[long].view(np.int64)
-    votes = np.add.reduceat(np.unpackbits(words.view(np.uint8)).reshape(-1, 64), first, axis=0, dtype=np.int32)
-    simhash = np.packbits(2 * votes > (last - first)[:, None], axis=1).view(np.int64).ravel()[long]
-    chars = (np.add.reduceat(end - begin, first) + last - first - 1)[long]
-    return list(zip(line[first][long].tolist(), lines.tolist(), simhash.tolist(), chars.tolist()))
+_FACTORS = np.random.default_rng(5).integers(0, 1 << 31, KEYS * MINIMA, np.uint32) * np.uint32(2) + np.uint32(1)
+
+
+def normal_lines(text: str | None, min_words: int) -> list[tuple[int, str]]:
+    """Number and normal form of each line with ``min_words`` words or more."""
+    found = ((i, _WORD.findall(line)) for i, line in enumerate((text or "").lower().split("\n")))
+    return [(i, " ".join(words)) for i, words in found if len(words) >= min_words]
+
+
+def line_id(line: str) -> int:
+    return int.from_bytes(blake2b(line.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
 
 
 def _lines_of(min_words: int):
-    @F.pandas_udf("array<struct<line:int,line_id:bigint,simhash:bigint,chars:bigint>>")
+    @F.pandas_udf("array<struct<line:int,line_id:bigint,chars:bigint>>")
     def lines(texts: pd.Series) -> pd.Series:
-        return pd.Series([line_sketches(t, min_words) for t in texts], dtype=object)
+        return pd.Series([[(i, line_id(x), len(x)) for i, x in normal_lines(t, min_words)] for t in texts], dtype=object)
 
     return lines
 
 
-def _close_hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """From rows sorted by ``key``: links that connect the SimHashes of a key within MAX_BITS of each other."""
-    rest = pd.DataFrame({"key": np.array([], np.int32), "simhash": np.array([], np.int64)})
-    for batch in batches:
-        rows = pd.concat([rest, batch])
-        keys = rows["key"].to_numpy()
-        cut = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
-        yield _linked_hashes(keys[:cut], rows["simhash"].to_numpy()[:cut])
-        rest = rows.iloc[cut:]
-    yield _linked_hashes(rest["key"].to_numpy(), rest["simhash"].to_numpy())
-
-
-def _linked_hashes(keys: np.ndarray, hashes: np.ndarray) -> pd.DataFrame:
-    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.array([], int)
-    ends = np.append(starts[1:], len(keys))
-    two = starts[ends - starts == 2]
-    two = two[np.bitwise_count(hashes[two] ^ hashes[two + 1]) <= MAX_BITS]
-    src, dst = hashes[two].tolist(), hashes[two + 1].tolist()
-    for a, b in zip(starts[ends - starts > 2], ends[ends - starts > 2]):
-        found = hashes[a:b]
-        for i, j in linked_positions(found, lambda i, j: True):
-            src.append(found[i])
-            dst.append(found[j])
-    return pd.DataFrame({"src": np.array(src, np.int64), "dst": np.array(dst, np.int64)})
-
-
-def _connect(at: np.ndarray, hashes: np.ndarray, similar, group: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Compare the positions ``at`` that lie within MAX_BITS and aren't connected yet; ``group`` follows the links."""
-    for n, i in enumerate(at[:-1]):
-        rest = at[n + 1 :]
-        near = np.bitwise_count(hashes[rest] ^ hashes[i]) <= MAX_BITS
-        for j in rest[near & (group[rest] != group[i])]:
-            if group[j] != group[i] and similar(i, j):
-                group[group == group[j]] = group[i]
-                yield int(i), int(j)
-
-
-def linked_positions(hashes: np.ndarray, similar) -> list[tuple[int, int]]:
-    """Pairs within MAX_BITS that ``similar`` confirms, enough to connect every such pair."""
-    every = np.arange(len(hashes))
-    return list(_connect(every, hashes, similar, every.copy()))
-
-
-def linked_in_block(hashes: np.ndarray, similar) -> list[tuple[int, int]]:
-    """As :func:`linked_positions`, for many hashes: only those that agree on two blocks of bits meet."""
-    masks = [sum(((1 << width) - 1) << a for a, width in two) for two in combinations(BIT_BLOCKS, 2)]
-    group, links, bits = np.arange(len(hashes)), [], hashes.view(np.uint64)
-    for n, mask in enumerate(masks):
-
-        def new_and_similar(i: int, j: int) -> bool:
-            differ = int(bits[i] ^ bits[j])
-            return all(differ & met for met in masks[:n]) and similar(i, j)
-
-        keys = bits & np.uint64(mask)
-        order = np.argsort(keys, kind="stable")
-        edges = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) != 0, [True]]))
-        for k in np.flatnonzero(np.diff(edges) > 1):
-            at = order[edges[k] : edges[k + 1]]
-            if (group[at] != group[at[0]]).any():
-                links.extend(_connect(at, hashes, new_and_similar, group))
+def _keys(lines: list[str], width: int) -> np.ndarray:
+    """KEYS keys of each line, from its sequences of ``width`` characters."""
+    gap = "\0" * (width - 1)
+    code = np.frombuffer("".join(x + gap for x in lines).encode("utf-32-le", "surrogatepass"), np.uint32)
+    length = np.fromiter(map(len, lines), int, len(lines))
+    hashes = code[: len(code) - width + 1].copy()
+    for i in range(1, width):
+        hashes *= np.uint32(0x01000193)
+        hashes += code[i : len(code) - width + 1 + i]
+    hashes = (hashes ^ (hashes >> np.uint32(15))) * np.uint32(0x85EBCA6B)
+    hashes ^= hashes >> np.uint32(13)
+    # Sequences that reach into the gap don't count, except for a line shorter than one.
+    count = np.maximum(length - width + 1, 1)
+    ends = np.repeat(np.cumsum(length + width - 1) - (length + width - 1) + count, length + width - 1)
+    hashes = hashes[np.arange(len(hashes)) < ends[: len(hashes)]]
+    first = np.cumsum(count) - count
+    keys = np.empty((len(lines), KEYS), np.uint64)
+    for k in range(KEYS):
+        key = np.full(len(lines), width * KEYS + k, np.uint64)
+        for factor in _FACTORS[k * MINIMA : (k + 1) * MINIMA]:
+            key = (key ^ (key >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + np.minimum.reduceat(hashes * factor, first)
+        keys[:, k] = key ^ (key >> np.uint64(32))
+    return keys.view(np.int64)
+
+
+def line_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys, and the position of the line that each belongs to."""
+    keys, owners = [np.empty(0, np.int64)], [np.empty(0, int)]
+    for width, low, high in SEQUENCES:
+        at = np.array([i for i, x in enumerate(lines) if low < len(x) <= high], int)
+        part = np.cumsum([len(lines[i]) for i in at]) // HASHED_CHARS
+        for own in np.split(at, np.flatnonzero(np.diff(part)) + 1) if len(at) else ():
+            keys.append(_keys([lines[i] for i in own], width).ravel())
+            owners.append(np.repeat(own, KEYS))
+    return np.concatenate(keys), np.concatenate(owners)
+
+
+def _keys_of(min_words: int):
+    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), 500):
+                lines = list({x for t in batch["text"].iloc[start : start + 500] for _, x in normal_lines(t, min_words)})
+                found, owners = line_keys(lines)
+                nodes = np.array([line_id(x) for x in lines], np.int64)[owners]
+                yield pd.DataFrame({"key": found, "chars": np.array([*map(len, lines)], np.int32)[owners], "node": nodes})
+
+    return keys
+
+
+def _chained(percent: int):
+    """From rows sorted by key and length: links between neighbours that share a key and may be similar by their length.
+
+    If two lines are near enough in length, so are all neighbours between them.
+    """
+
+    def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last = None
+        for batch in batches:
+            rows = pd.concat([last, batch])
+            key, chars, node = (rows[c].to_numpy() for c in ("key", "chars", "node"))
+            near = chars[1:] - chars[:-1] <= (100 - percent) * chars[1:].astype(np.int64) // 100
+            met = (key[1:] == key[:-1]) & (node[1:] != node[:-1]) & near
+            yield pd.DataFrame({"src": node[:-1][met], "dst": node[1:][met]}).drop_duplicates()
+            last = rows.iloc[-1:]
+
+    return links
+
+
+def _pair_counts(line: str) -> np.ndarray:
+    """How often pairs of neighbouring characters occur, in 64 classes."""
+    code = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), np.uint32)
+    classes = (code[:-1] * np.uint32(0x01000193) + code[1:]) * np.uint32(0x9E3779B1) >> np.uint32(26)
+    return np.bincount(classes, minlength=64)
+
+
+def linked_in_block(lines: list[list[str]], percent: int) -> list[tuple[int, int]]:
+    """Pairs of similar lines, enough to connect every such pair that shares a key."""
+    texts = [" ".join(words) for words in lines]
+    keys, owners = line_keys(texts)
+    order = np.lexsort((owners, keys))
+    keys, owners = keys[order], owners[order]
+    edges = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]])) if len(keys) else np.zeros(1, int)
+    length = np.array([len(t) for t in texts])
+    pairs = np.array([_pair_counts(t) for t in texts], np.int32).reshape(-1, 64)
+    group, links, unlike = np.arange(len(lines)), [], set()
+    for k in np.flatnonzero(np.diff(edges) > 1):
+        at = owners[edges[k] : edges[k + 1]]
+        for n, i in enumerate(at[:-1]):
+            rest = at[n + 1 :]
+            rest = rest[group[rest] != group[i]]
+            if not len(rest):
+                continue
+            # An edit adds two pairs of neighbours at most, and removes two.
+            more = pairs[rest] - pairs[i]
+            changed = np.maximum(np.maximum(more, 0).sum(1), np.maximum(-more, 0).sum(1))
+            allowed = (100 - percent) * np.maximum(length[rest], length[i]) // 100
+            for j in rest[changed <= 2 * allowed].tolist():
+                if group[j] == group[i] or (i, j) in unlike:
+                    continue
+                if similar_lines(lines[i], lines[j], percent):
+                    group[group == group[j]] = group[i]
+                    links.append((int(i), j))
+                else:
+                    unlike.add((i, j))
     return links
 
 
@@ -195,57 +209,43 @@ def similar_lines(a: list[str], b: list[str], percent: int) -> bool:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """``line_id, row, line, simhash, chars, n``: each different line, one place that holds it, and its occurrences."""
+    """``line_id, row, line, chars, n``: each different line, one place that holds it, and its occurrences."""
     # Aggregates take their rows in step, so all first values come from one row.
-    place = [F.first(c).alias(c) for c in ("row", "line", "simhash", "chars")]
+    place = [F.first(c).alias(c) for c in ("row", "line", "chars")]
     return lines.groupBy("line_id").agg(*place, F.count(F.lit(1)).alias("n"))
 
 
-def linked_lines(distinct: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def linked_lines(distinct: DataFrame, texts: DataFrame, min_words: int, percent: int) -> DataFrame:
     """``line_id, component``: lines linked with another line, under the smallest ``line_id`` of their group.
 
     ``distinct`` comes from :func:`distinct_lines`, and ``texts`` has the
     ``row`` and ``text`` that the lines lie in.
     """
-    bits = [F.shiftrightunsigned("simhash", a).bitwiseAND((1 << width) - 1) for a, width in BIT_BLOCKS]
-    keys = [
-        (F.lit(n << 26).cast("long") + F.shiftleft(a, 13) + b).cast("int")
-        for n, (a, b) in enumerate(combinations(bits, 2))
-    ]
-    hashes = distinct.groupBy("simhash").agg(F.count(F.lit(1)).alias("n"))
-    close = (
-        hashes.select("simhash", F.explode(F.array(*keys)).alias("key"))
-        .select("key", "simhash")
+    met = (
+        texts.select("text")
+        .mapInPandas(_keys_of(min_words), "key bigint, chars int, node bigint")
         .repartition("key")
-        .sortWithinPartitions("key")
-        .mapInPandas(_close_hashes, "src bigint, dst bigint")
+        .sortWithinPartitions("key", "chars", "node")
+        .mapInPandas(_chained(percent), LINK_SCHEMA)
     )
-    alone = hashes.filter("n > 1").select(F.col("simhash").alias("src"), F.col("simhash").alias("dst"))
-    groups = connected_components(close.unionByName(alone)).withColumnRenamed("node", "simhash")
-    members = distinct.join(groups, "simhash").select(
-        F.col("line_id").alias("node"), "component", F.col("chars").alias("weight"), "row", "line", "simhash"
-    )
-    members = settle(members, "similar-lines")
-    wanted = blocks(members, BLOCK_CHARS).join(members.select("node", "row", "line", "simhash"), "node")
-    of_row = wanted.groupBy("row").agg(F.collect_list(F.struct("block", "node", "line", "simhash")).alias("wanted"))
+    groups = connected_components(met)
+    members = distinct.withColumnRenamed("line_id", "node").join(groups, "node")
+    members = settle(members.select("node", "component", F.col("chars").alias("weight"), "row", "line"), "similar-lines")
+    wanted = blocks(members, BLOCK_CHARS).join(members.select("node", "row", "line"), "node")
+    of_row = wanted.groupBy("row").agg(F.collect_list(F.struct("block", "node", "line")).alias("wanted"))
 
     def with_text(parts: Column) -> Column:
-        line = lambda w: F.concat_ws(" ", w.simhash.cast("string"), parts[w.line])
-        return F.transform("wanted", lambda w: F.struct(w.block.alias("block"), w.node.alias("node"), line(w).alias("text")))
+        return F.transform(
+            "wanted", lambda w: F.struct(w.block.alias("block"), w.node.alias("node"), parts[w.line].alias("text"))
+        )
 
     # The array around the lines gives them a name, so that a text is split once and not for each line.
     cut = F.transform(F.array(F.split("text", "\n")), with_text)[0]
     found = texts.join(of_row, "row").select(F.explode(cut).alias("l")).select("l.*")
-
-    def read(_: int, text: str) -> tuple[int, list[str]]:
-        simhash, _, line = text.partition(" ")
-        return int(simhash), _WORD.findall(line.lower())
-
-    def links(items: list[tuple[int, list[str]]]) -> list[tuple[int, int]]:
-        hashes = np.array([h for h, _ in items], np.int64)
-        return linked_in_block(hashes, lambda i, j: similar_lines(items[i][1], items[j][1], percent))
-
-    return connected_components(compare_blocks(found, read, links)).withColumnRenamed("node", "line_id")
+    links = compare_blocks(
+        found, lambda _, line: _WORD.findall(line.lower()), lambda lines: linked_in_block(lines, percent)
+    )
+    return connected_components(links).withColumnRenamed("node", "line_id")
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = 5, percent: int = 80) -> DataFrame:
@@ -261,7 +261,7 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 5, percent: int = 8
     lines = docs.select("doc_id", row.alias("row"), F.explode(_lines_of(min_words)("text")).alias("l"))
     lines = settle(lines.select("doc_id", "row", "l.*"), "lines")
     distinct = settle(distinct_lines(lines), "distinct-lines")
-    linked = linked_lines(distinct, texts, percent)
+    linked = linked_lines(distinct, texts, min_words, percent)
     # Lines that occur once and resemble no other are left behind here.
     groups = distinct.filter("n > 1").select("line_id").join(linked, "line_id", "full")
     groups = groups.select("line_id", F.coalesce("component", "line_id").alias("component"))
