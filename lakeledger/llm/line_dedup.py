@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from hashlib import blake2b
+from unicodedata import category
 
 import numpy as np
 import pandas as pd
@@ -30,26 +31,34 @@ SEQUENCES = ((5, 0, 80), (7, 64, 1 << 62))
 HASHED_CHARS = 50_000
 #: Characters of the lines compared in one task.
 BLOCK_CHARS = 4_000_000
-_WORD = re.compile(r"\w+")
+#: Vowel signs and accents are characters of their own and belong to their words.
+_MARKS = "".join(c for c in map(chr, range(0x110000)) if category(c)[0] == "M")
+_WORD = re.compile(rf"[\w{_MARKS}]+")
+#: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese: no spaces between words.
+_UNSPACED = re.compile(r"[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 _FACTORS = np.random.default_rng(5).integers(0, 1 << 31, KEYS * MINIMA, np.uint32) * np.uint32(2) + np.uint32(1)
 
 
-def normal_lines(text: str | None, min_words: int) -> list[tuple[int, str]]:
-    """Number and normal form of each line with ``min_words`` words or more."""
+def normal_lines(text: str | None, min_words: int = 1) -> list[tuple[int, str]]:
+    """Number and normal form of each line with ``min_words`` words or more; without spaces, each character counts."""
     found = ((i, _WORD.findall(line)) for i, line in enumerate((text or "").lower().split("\n")))
-    return [(i, " ".join(words)) for i, words in found if len(words) >= min_words]
+    return [
+        (i, " ".join(words))
+        for i, words in found
+        if len(words) >= min_words or words and len(_UNSPACED.findall("".join(words))) >= min_words
+    ]
 
 
 def line_id(line: str) -> int:
     return int.from_bytes(blake2b(line.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
 
 
-def _lines_of(min_words: int):
+def _lines(text: str) -> Column:
     @F.pandas_udf("array<struct<line:int,line_id:bigint,chars:bigint>>")
     def lines(texts: pd.Series) -> pd.Series:
-        return pd.Series([[(i, line_id(x), len(x)) for i, x in normal_lines(t, min_words)] for t in texts], dtype=object)
+        return pd.Series([[(i, line_id(x), len(x)) for i, x in normal_lines(t)] for t in texts], dtype=object)
 
-    return lines
+    return lines(text)
 
 
 def _keys(lines: list[str], width: int) -> np.ndarray:
@@ -251,14 +260,15 @@ def linked_lines(distinct: DataFrame, texts: DataFrame, min_words: int, percent:
 def without_repeated_lines(docs: DataFrame, min_words: int = 5, percent: int = 80) -> DataFrame:
     """The documents without lines that occur before, in order of ``doc_id`` and line; adds ``removed_lines``.
 
-    Lines with fewer than ``min_words`` words recur by chance and stay.  Every
-    document gets a row, even one that loses all its lines; a null text stays
-    null and loses none.  Repeated rows count as one document.  A column
-    ``removed_lines`` that exists is replaced.
+    Lines with fewer than ``min_words`` words go only if they are equal in normal
+    form, and lines without words stay.  Every document gets a row, even one
+    that loses all its lines; a null text stays null and loses none.  Repeated
+    rows count as one document.  A column ``removed_lines`` that exists is
+    replaced.
     """
     row = F.xxhash64("doc_id", "text")
     texts = docs.select(row.alias("row"), "text").filter(F.col("text").isNotNull())
-    lines = docs.select("doc_id", row.alias("row"), F.explode(_lines_of(min_words)("text")).alias("l"))
+    lines = docs.select("doc_id", row.alias("row"), F.explode(_lines("text")).alias("l"))
     lines = settle(lines.select("doc_id", "row", "l.*"), "lines")
     distinct = settle(distinct_lines(lines), "distinct-lines")
     linked = linked_lines(distinct, texts, min_words, percent)
