@@ -20,7 +20,9 @@ MALE_TITLES = "Mr|Monsieur|Herr|Señor|Sr|Господин|г-н"
 SECRET_NAMES = "token|secret|password|passwd|api[_-]?key|access[_-]?key"
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+)+"
-NAME = rf"(?<!\p{{L}})(?:{FEMALE_TITLES}|{MALE_TITLES})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+){{0,2}}"
+#: McDonald, Anne-Marie, O'Brien; not the ending of "Smith's".
+NAME_WORD = r"\p{Lu}(?:[\p{L}\p{M}]++(?:['’-]\p{Lu}[\p{L}\p{M}]++)*+|(?:['’-]\p{Lu}[\p{L}\p{M}]++)++)"
+NAME = rf"(?<!\p{{L}})(?:{FEMALE_TITLES}|{MALE_TITLES})\.? {NAME_WORD}(?: {NAME_WORD}){{0,2}}"
 SECRET = rf"(?<![A-Za-z])(?i:{SECRET_NAMES})\s{{0,3}}[=:]\s{{0,3}}\"?[^\s\"]{{6,}}+"
 HEX_SECRET = r"(?<![A-Za-z0-9])[0-9a-fA-F]{32,}+(?![A-Za-z0-9])"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
@@ -34,6 +36,9 @@ NUMBER = (
 )
 ENTITY = "|".join((EMAIL, SECRET, HEX_SECRET, ADDRESS, NUMBER, ACCOUNT, NAME))
 
+#: A word that may name a person mentioned without a title.
+MENTION = rf"(?<![\p{{L}}\p{{M}}]){NAME_WORD}"
+
 #: Given names by script and gender, and syllables of surnames by script.
 GIVEN = {
     ("latin", "f"): "Anna Clara Elena Emma Eva Ida Julia Laura Lea Lina Maria Nina Nora Paula Sara Vera",
@@ -195,9 +200,30 @@ def _written(match: Column, surrogates: Column) -> Column:
     )
 
 
+def _mentioned(word: Column, surrogates: Column) -> Column:
+    """The surrogate of a word that is part of a titled name elsewhere in the document, else null."""
+    kinds = [f"surname.{script}" for script in SYLLABLES] + [f"given.{script}.{gender}" for script, gender in GIVEN]
+    found = F.coalesce(*(F.element_at(surrogates, F.concat(F.lit(f"{kind}:"), word)) for kind in kinds))
+    return F.regexp_replace(found, "^[^:]*:", "")
+
+
+def _mentions(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(MENTION), F.lit(0))
+
+
+def _without_mentions(text: Column, surrogates: Column) -> Column:
+    """A text between matches, with the names of people who have a title elsewhere replaced."""
+    pieces = F.arrays_zip(F.split(text, MENTION, -1).alias("gap"), _mentions(text).alias("word"))
+    return F.array_join(
+        F.transform(pieces, lambda x: F.concat(x["gap"], F.coalesce(_mentioned(x["word"], surrogates), x["word"], F.lit("")))),
+        "",
+    )
+
+
 def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """The documents with personal data replaced, and ``replaced``, the number of replacements.
 
+    Where a name has a title once, its words are replaced in the whole document.
     All columns stay; one named ``replaced`` is overwritten.  Null and empty
     texts are returned as they are.  The same key gives the same surrogates.
     """
@@ -211,14 +237,19 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     )
     text, known = F.col("text"), F.col("__surrogates")
     between = F.split(text, ENTITY, -1)
+    named = F.exists(F.map_keys(known), lambda part: part.rlike("^(?:surname|given)[.]"))
+    mentions = F.filter(F.flatten(F.transform(between, _mentions)), lambda w: _mentioned(w, known).isNotNull())
     rebuilt = F.transform(
         F.arrays_zip(between.alias("gap"), _matches(text).alias("match")),
-        lambda x: F.concat(x["gap"], F.when(x["match"].isNotNull(), _written(x["match"], known)).otherwise("")),
+        lambda x: F.concat(
+            F.when(named, _without_mentions(x["gap"], known)).otherwise(x["gap"]),
+            F.when(x["match"].isNotNull(), _written(x["match"], known)).otherwise(""),
+        ),
     )
     return (
         docs.withColumn("__row", row)
         .join(surrogates, "__row", "left")
-        .withColumn("replaced", F.when(known.isNull(), 0).otherwise(F.size(between) - 1))
+        .withColumn("replaced", F.when(known.isNull(), 0).otherwise(F.size(between) - 1 + F.when(named, F.size(mentions)).otherwise(0)))
         .withColumn("text", F.when(known.isNull(), text).otherwise(F.array_join(rebuilt, "")))
         .drop("__row", "__surrogates")
     )

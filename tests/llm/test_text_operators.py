@@ -63,6 +63,21 @@ def test_surrogates_keep_kind_format_and_identity(spark):
     assert len(set(got[None][0].split())) == 60 == got[None][1]
 
 
+def test_people_are_replaced_where_the_title_is_missing(spark):
+    # People are made up for the test.
+    docs = [
+        (1, "Mr. John Smith came. John Smith's car; Smith left, Smithson stayed.", ""),
+        (2, "Mr. McDonald, Mrs. Anne-Marie Dupont and Mr. O'Brien met. O'Brien and Anne-Marie left.", ""),
+        (3, "Smith without a title", ""),
+    ]
+    got = {r.doc_id: (r.text, r.replaced) for r in surrogates.with_surrogates(spark.createDataFrame(docs, DOCS), "key").collect()}
+    m = re.fullmatch(r"Mr\. (\S+) (\S+) came\. (\S+) (\S+)'s car; (\S+) left, Smithson stayed\.", got[1][0])
+    assert m and m[1] == m[3] != "John" and m[2] == m[4] == m[5] != "Smith" and got[1][1] == 4
+    m = re.fullmatch(r"Mr\. (\w+), Mrs\. (\S+) (\w+) and Mr\. (\w+) met\. (\w+) and (\S+) left\.", got[2][0])
+    assert m and m[4] == m[5] and m[2] == m[6] and not re.search("Donald|Anne|Marie-|Dupont|Brien", got[2][0])
+    assert got[3] == (docs[2][1], 0)
+
+
 def test_clashing_proposals_are_renewed(spark):
     # More given names than the pool holds: the rest get longer ones.
     parts = spark.createDataFrame([(f"given.latin.f:Name{i}",) for i in range(100)], "part string")
