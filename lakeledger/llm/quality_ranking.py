@@ -58,7 +58,7 @@ def features(text: str | None) -> np.ndarray:
             1 - len(set(zip(words, words[1:]))) / max(len(words) - 1, 1),
             1 - len(set(lines)) / len(lines),
             min(len(data) / len(words), 40) / 40,
-            max(map(len, words[:: 1 + len(words) // 500])) > 60,
+            max(map(len, words)) > 60,
             1 / (1 + len(words)),
             0.0,
         ]

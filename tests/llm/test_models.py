@@ -96,3 +96,9 @@ def test_unusual_statistics_are_rejected():
     assert forest.anomaly(long_words)[0] > np.quantile(forest.anomaly(usual), 0.9)
     assert (forest.anomaly(usual) <= forest.threshold).mean() > 0.98
     assert rule_outliers.train(usual[:0], np.ones(0)) is None
+
+
+def test_an_overlong_word_counts_wherever_it_stands():
+    words = ["word"] * 1_200
+    scores = {tuple(quality_ranking.features(" ".join(words[:i] + ["x" * 70] + words[i + 1 :]))) for i in range(1, 7)}
+    assert len(scores) == 1
