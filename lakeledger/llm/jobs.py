@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from lakeledger.llm import (
     byte_bpe,
     decontamination,
+    filter_audit,
     language_profiles,
     line_dedup,
+    neighbour_graph,
     ngram_join,
     quality_ranking,
     rule_outliers,
     sharding,
     surrogates,
+    token_alignment,
     toxicity,
 )
 from lakeledger.llm.labelled import fold
@@ -108,3 +111,20 @@ def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def surrogate_texts(spark: SparkSession, source_dir: str, key: str = "corpus-release") -> DataFrame:
     """Documents with personal data replaced; set a secret ``key`` for data that leave the house."""
     return surrogates.with_surrogates(read_source(spark, source_dir, "documents").select("doc_id", "text"), key)
+
+
+def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links between embeddings of one label, and which one of each linked group stays."""
+    return neighbour_graph.near_duplicates(read_source(spark, source_dir, "embeddings"), threshold=0.93)
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five filters remove from each source in every order."""
+    return filter_audit.filter_interactions(
+        read_source(spark, source_dir, "documents"), read_source(spark, source_dir, "labels")
+    )
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in each document."""
+    return token_alignment.aligned_tokens(read_source(spark, source_dir, "documents"), *token_alignment.default_files())
