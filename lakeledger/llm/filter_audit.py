@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeledger.llm.count_matrix import row_sums, shard_row, shard_type, slices, with_facts
+from lakeledger.llm.count_matrix import row_sums, shard_row, shard_type, slices
 from lakeledger.operators.graph import join_hot
 from lakeledger.sources.lakehouse import settle
 
@@ -57,21 +57,33 @@ def word_shards(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.mapInArrow(count_words, shard_type(known, T.BinaryType()))
 
 
-def document_terms(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The stored document-term matrix: shards with ``term_ids``, the numbers of their columns in a dictionary of all words."""
+def word_hash(word: Column) -> Column:
+    """A hash of a word that isn't negative."""
+    return F.xxhash64(word).bitwiseAND((1 << 63) - 1)
+
+
+def document_terms(docs: DataFrame, text: str = "text") -> tuple[DataFrame, DataFrame]:
+    """The document-term matrix, and the dictionary ``term, term_id`` of all words of the corpus.
+
+    The matrix has shards whose ``columns`` are positions in ``term_ids``.  A
+    word's number is its hash, so no shard has to look its words up.  Words
+    that share a hash, of which a corpus of a billion different words has none
+    or two, have negative numbers of their own.
+    """
     shards = settle(word_shards(docs, text), "word-counts")
-    words = shards.select(F.explode("terms").alias("term")).distinct()
-    dictionary = settle(words.select("term", F.monotonically_increasing_id().alias("term_id")), "dictionary")
-    numbered = with_facts(shards, dictionary, ["term_id"])
+    words = settle(shards.select(F.explode("terms").alias("term")).distinct(), "dictionary")
+    hashed = words.select("term", word_hash(F.col("term")).alias("hash"))
+    shared = [r["hash"] for r in hashed.groupBy("hash").count().filter("count > 1").collect()]
+    clashing = hashed.filter(F.col("hash").isin(shared)).orderBy("term").collect() if shared else []
 
-    @F.pandas_udf("array<bigint>")
-    def encode(columns: pd.Series, ids: pd.Series) -> pd.Series:
-        return pd.Series([np.asarray(i, np.int64)[c] for c, i in zip(columns, ids)], dtype=object)
+    def number(word: Column) -> Column:
+        found = word_hash(word)
+        for i, clash in enumerate(clashing):
+            found = F.when(word == F.lit(bytes(clash["term"])), -1 - i).otherwise(found)
+        return found
 
-    return settle(
-        numbered.select("shard", "docs", "starts", encode("columns", "term_id").alias("term_ids"), "counts"),
-        "document-terms",
-    )
+    matrix = shards.select("shard", "docs", "starts", "columns", "counts", F.transform("terms", number).alias("term_ids"))
+    return matrix, words.select("term", number(F.col("term")).alias("term_id"))
 
 
 def _word_numbers(starts: str, counts: str) -> Column:
@@ -92,7 +104,7 @@ def failed_filters(docs: DataFrame) -> DataFrame:
     without an id, and rows with the same id, don't repeat each other.
     """
     text = F.coalesce("text", F.lit(""))
-    capitals = F.length(F.regexp_replace(text, "[^A-Z]", ""))
+    capitals = F.regexp_count(text, F.lit("[A-Z]"))
     known = docs.select(
         "doc_id",
         F.coalesce("source", F.lit("")).alias("part"),
@@ -101,7 +113,7 @@ def failed_filters(docs: DataFrame) -> DataFrame:
         F.sha2(text, 256).alias("digest"),
         text.alias("text"),
     )
-    matrix = document_terms(known)
+    matrix, _ = document_terms(known)
     rows = matrix.select(F.explode(F.arrays_zip("docs", _word_numbers("starts", "counts").alias("numbers"))).alias("r"))
     rows = rows.select("r.docs.*", "r.numbers.*")
     texts = matrix.select(F.inline("docs")).groupBy("digest")

@@ -7,6 +7,9 @@ import re
 from collections import Counter, defaultdict
 from itertools import permutations
 
+import pytest
+from pyspark.sql import functions as F
+
 from lakeledger.llm import count_matrix, filter_audit
 
 DOCS = "doc_id bigint, text string, source string, n_words string"
@@ -75,17 +78,21 @@ def test_equals_filters_in_turn(spark, monkeypatch):
     assert found == audited(rows, labels)
 
 
-def test_matrix_holds_each_word_under_one_number(spark, monkeypatch):
+@pytest.mark.parametrize("hash_of", [filter_audit.word_hash, lambda word: F.octet_length(word).cast("bigint")])
+def test_matrix_holds_each_word_under_one_number(spark, monkeypatch, hash_of):
     monkeypatch.setattr(count_matrix, "SHARD_BYTES", 10)
-    docs = spark.createDataFrame([(1, "to be or not to be", "", ""), (2, "to see", "", ""), (3, None, "", "")], DOCS)
-    counts = defaultdict(dict)
-    for shard in filter_audit.document_terms(docs).collect():
+    monkeypatch.setattr(filter_audit, "word_hash", hash_of)
+    texts = {1: "to be or not to be", 2: "to see", 3: None}
+    docs = spark.createDataFrame([(i, t, "", "") for i, t in texts.items()], DOCS)
+    matrix, dictionary = filter_audit.document_terms(docs)
+    words = {r.term_id: r.term.decode() for r in dictionary.collect()}
+    assert sorted(words.values()) == ["be", "not", "or", "see", "to"]
+    counts = {}
+    for shard in matrix.collect():
         for i, doc in enumerate(shard.docs):
             cells = range(shard.starts[i], shard.starts[i + 1])
-            counts[doc.doc_id] = {shard.term_ids[c]: shard.counts[c] for c in cells}
-    assert sorted(counts[1].values()) == [1, 1, 2, 2]
-    assert len(counts[2]) == 2 and len(set(counts[1]) & set(counts[2])) == 1
-    assert counts[3] == {}
+            counts[doc.doc_id] = {words[shard.term_ids[shard.columns[c]]]: shard.counts[c] for c in cells}
+    assert counts == {i: Counter((t or "").split()) for i, t in texts.items()}
 
 
 def test_empty_tables(spark):
