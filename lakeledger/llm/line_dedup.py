@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 from hashlib import blake2b
 from unicodedata import category
 
@@ -19,33 +20,50 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeledger.llm.linking import LINK_SCHEMA, blocks, compare_blocks
+from lakeledger.llm.linking import blocks, compare_blocks, neighbours
 from lakeledger.operators.graph import connected_components, join_hot
 from lakeledger.sources.lakehouse import settle
 
 #: Keys of a line, and the minima that each is made of.  Of lines that are just 80 % similar, over nine in ten pairs share one.
-KEYS, MINIMA = 40, 4
+KEYS, MINIMA = 20, 3
 #: Characters of a hashed sequence, for lines with these numbers of characters.  Lines of similar length share a range.
 SEQUENCES = ((5, 0, 80), (7, 64, 1 << 62))
 #: Characters hashed at a time, so that they stay in the processor's cache.
 HASHED_CHARS = 50_000
 #: Characters of the lines compared in one task.
 BLOCK_CHARS = 4_000_000
-#: Vowel signs and accents are characters of their own and belong to their words.
-_MARKS = "".join(c for c in map(chr, range(0x110000)) if category(c)[0] == "M")
-_WORD = re.compile(rf"[\w{_MARKS}]+")
 #: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese: no spaces between words.
 _UNSPACED = re.compile(r"[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 _FACTORS = np.random.default_rng(5).integers(0, 1 << 31, KEYS * MINIMA, np.uint32) * np.uint32(2) + np.uint32(1)
 
 
+@cache
+def _word_characters() -> np.ndarray:
+    """Whether each character belongs to words: letters, digits and the underscore, vowel signs and accents."""
+    characters = map(chr, range(0x110000))
+    return np.fromiter((c.isalnum() or c == "_" or category(c)[0] == "M" for c in characters), bool, 0x110000)
+
+
+def normal_form(text: str) -> str:
+    """Each line as its lower-cased words with single spaces between them."""
+    code = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
+    word = _word_characters()[code]
+    kept = word | (code == 10)
+    gap = ~kept
+    gap[:1] = False
+    gap[1:] &= word[:-1]
+    code = np.where(gap, np.uint32(32), code)[kept | gap]
+    trailing = code == 32
+    trailing[:-1] &= code[1:] == 10
+    return code[~trailing].tobytes().decode("utf-32-le", "surrogatepass")
+
+
 def normal_lines(text: str | None, min_words: int = 1) -> list[tuple[int, str]]:
     """Number and normal form of each line with ``min_words`` words or more; without spaces, each character counts."""
-    found = ((i, _WORD.findall(line)) for i, line in enumerate((text or "").lower().split("\n")))
     return [
-        (i, " ".join(words))
-        for i, words in found
-        if len(words) >= min_words or words and len(_UNSPACED.findall("".join(words))) >= min_words
+        (i, line)
+        for i, line in enumerate(normal_form(text or "").split("\n"))
+        if line and (line.count(" ") + 1 >= min_words or len(_UNSPACED.findall(line)) >= min_words)
     ]
 
 
@@ -74,24 +92,37 @@ def _keys(lines: list[str], width: int) -> np.ndarray:
     hashes ^= hashes >> np.uint32(13)
     # Sequences that reach into the gap don't count, except for a line shorter than one.
     count = np.maximum(length - width + 1, 1)
-    ends = np.repeat(np.cumsum(length + width - 1) - (length + width - 1) + count, length + width - 1)
-    hashes = hashes[np.arange(len(hashes)) < ends[: len(hashes)]]
-    first = np.cumsum(count) - count
+    first = np.cumsum(length + width - 1) - (length + width - 1)
     keys = np.empty((len(lines), KEYS), np.uint64)
-    for k in range(KEYS):
-        key = np.full(len(lines), width * KEYS + k, np.uint64)
-        for factor in _FACTORS[k * MINIMA : (k + 1) * MINIMA]:
-            key = (key ^ (key >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + np.minimum.reduceat(hashes * factor, first)
-        keys[:, k] = key ^ (key >> np.uint64(32))
+    order = np.argsort(count, kind="stable")
+    for low, high in _parts(count[order]):
+        own = order[low:high]
+        # One column for each line; shorter lines repeat their last sequence.
+        table = hashes[first[own] + np.minimum(np.arange(count[own[-1]])[:, None], count[own] - 1)]
+        for k in range(KEYS):
+            key = np.full(len(own), width * KEYS + k, np.uint64)
+            for factor in _FACTORS[k * MINIMA : (k + 1) * MINIMA]:
+                key = (key ^ (key >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + (table * factor).min(0)
+            keys[own, k] = key ^ (key >> np.uint64(32))
     return keys.view(np.int64)
 
 
+def _parts(count: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Cuts lines in ascending order of length so that a table of each part has at most HASHED_CHARS cells, or one line."""
+    low = 0
+    while low < len(count):
+        fits = np.arange(1, len(count) - low + 1) * count[low:] <= HASHED_CHARS
+        high = low + max(1, int(fits.sum()))
+        yield low, high
+        low = high
+
+
 def line_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Keys, and the position of the line that each belongs to."""
     keys, owners = [np.empty(0, np.int64)], [np.empty(0, int)]
     for width, low, high in SEQUENCES:
         at = np.array([i for i, x in enumerate(lines) if low < len(x) <= high], int)
-        part = np.cumsum([len(lines[i]) for i in at]) // HASHED_CHARS
+        part = np.cumsum([len(lines[i]) for i in at]) // (20 * HASHED_CHARS)
         for own in np.split(at, np.flatnonzero(np.diff(part)) + 1) if len(at) else ():
             keys.append(_keys([lines[i] for i in own], width).ravel())
             owners.append(np.repeat(own, KEYS))
@@ -105,30 +136,11 @@ def _keys_of(min_words: int):
                 lines = list({x for t in batch["text"].iloc[start : start + 500] for _, x in normal_lines(t, min_words)})
                 found, owners = line_keys(lines)
                 nodes = np.array([line_id(x) for x in lines], np.int64)[owners]
-                yield pd.DataFrame({"key": found, "chars": np.array([*map(len, lines)], np.int32)[owners], "node": nodes})
+                yield pd.DataFrame({"key": found, "size": np.array([*map(len, lines)], np.int32)[owners], "node": nodes})
 
     return keys
 
 
-def _chained(percent: int):
-    """From rows sorted by key and length: links between neighbours that share a key and may be similar by their length.
-
-    If two lines are near enough in length, so are all neighbours between them.
-    """
-
-    def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = None
-        for batch in batches:
-            rows = pd.concat([last, batch])
-            key, chars, node = (rows[c].to_numpy() for c in ("key", "chars", "node"))
-            near = chars[1:] - chars[:-1] <= (100 - percent) * chars[1:].astype(np.int64) // 100
-            met = (key[1:] == key[:-1]) & (node[1:] != node[:-1]) & near
-            yield pd.DataFrame({"src": node[:-1][met], "dst": node[1:][met]}).drop_duplicates()
-            last = rows.iloc[-1:]
-
-    return links
-
-
 def _pair_counts(line: str) -> np.ndarray:
     """How often pairs of neighbouring characters occur, in 64 classes."""
     code = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -230,14 +242,8 @@ def linked_lines(distinct: DataFrame, texts: DataFrame, min_words: int, percent:
     ``distinct`` comes from :func:`distinct_lines`, and ``texts`` has the
     ``row`` and ``text`` that the lines lie in.
     """
-    met = (
-        texts.select("text")
-        .mapInPandas(_keys_of(min_words), "key bigint, chars int, node bigint")
-        .repartition("key")
-        .sortWithinPartitions("key", "chars", "node")
-        .mapInPandas(_chained(percent), LINK_SCHEMA)
-    )
-    groups = connected_components(met)
+    keys = texts.select("text").mapInPandas(_keys_of(min_words), "key bigint, size int, node bigint")
+    groups = connected_components(neighbours(keys, lambda a, b: b - a <= (100 - percent) * b // 100))
     members = distinct.withColumnRenamed("line_id", "node").join(groups, "node")
     members = settle(members.select("node", "component", F.col("chars").alias("weight"), "row", "line"), "similar-lines")
     wanted = blocks(members, BLOCK_CHARS).join(members.select("node", "row", "line"), "node")
@@ -252,7 +258,7 @@ def linked_lines(distinct: DataFrame, texts: DataFrame, min_words: int, percent:
     cut = F.transform(F.array(F.split("text", "\n")), with_text)[0]
     found = texts.join(of_row, "row").select(F.explode(cut).alias("l")).select("l.*")
     links = compare_blocks(
-        found, lambda _, line: _WORD.findall(line.lower()), lambda lines: linked_in_block(lines, percent)
+        found, lambda _, line: normal_form(line).split(" "), lambda lines: linked_in_block(lines, percent)
     )
     return connected_components(links).withColumnRenamed("node", "line_id")
 

@@ -17,31 +17,36 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeledger.operators.graph import connected_components, join_hot
-from lakeledger.sources.lakehouse import settle
+from lakeledger.operators.graph import join_hot
 
 T = TypeVar("T")
 
 LINK_SCHEMA = "src bigint, dst bigint"
 
 
-def key_groups(keys: DataFrame) -> DataFrame:
-    """``node, component, weight``: nodes connected by shared keys, directly or through others.
+def neighbours(keys: DataFrame, near: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None) -> DataFrame:
+    """``src, dst``: nodes that follow each other under a key, in the order of the other columns.
 
-    ``keys`` has bigint columns ``key``, ``node`` and ``weight``.  Nodes that
-    share no key are left out.
+    ``keys`` has bigint ``key`` and ``node``, and with ``near`` an int
+    ``size`` between them.  ``near`` gets the sizes of neighbours and says which
+    of these may be similar; if two nodes may be, so must all between them.
+    The keys are shuffled once.
     """
-    shared = (
-        keys.groupBy("key")
-        .agg(F.min("node").alias("first"), F.max("node").alias("last"))
-        .filter(F.col("first") < F.col("last"))
-        .select("key", "first")
-    )
-    met = settle(
-        join_hot(keys, shared, "key").groupBy("node", "first").agg(F.max("weight").alias("weight")), "shared-keys"
-    )
-    groups = connected_components(met.select(F.col("node").alias("src"), F.col("first").alias("dst")))
-    return groups.join(met.groupBy("node").agg(F.max("weight").alias("weight")), "node")
+    order = ["key", "size", "node"] if near else ["key", "node"]
+
+    def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last = None
+        for batch in batches:
+            rows = batch if last is None else pd.concat([last, batch])
+            key, node = rows["key"].to_numpy(), rows["node"].to_numpy()
+            met = (key[1:] == key[:-1]) & (node[1:] != node[:-1])
+            if near:
+                size = rows["size"].to_numpy().astype(np.int64)
+                met &= near(size[:-1], size[1:])
+            yield pd.DataFrame({"src": node[:-1][met], "dst": node[1:][met]}).drop_duplicates()
+            last = rows.iloc[-1:]
+
+    return keys.select(order).repartition("key").sortWithinPartitions(order).mapInPandas(links, LINK_SCHEMA)
 
 
 def blocks(members: DataFrame, capacity: int) -> DataFrame:

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeledger.llm.linking import blocks, compare_blocks, key_groups
+from lakeledger.llm.linking import blocks, compare_blocks, neighbours
 from lakeledger.operators.graph import connected_components, join_hot
 from lakeledger.sources.lakehouse import settle
 
@@ -28,9 +28,6 @@ CLASS_GROWTH = 1.25
 #: n-grams that the documents compared in one task may hold together.
 BLOCK_NGRAMS = 2_000_000
 
-SKETCH = "n_shingles bigint, set_id bigint, slices array<bigint>"
-
-
 def ngram_set(text: str | None, words: int) -> np.ndarray:
     """Ascending 64-bit hashes of the distinct word n-grams; A-Z lower-cased, words split at ASCII white space.
 
@@ -86,24 +83,33 @@ def set_id(grams: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(grams.tobytes())).view(np.int64))
 
 
-def sketches(words: int, percent: int):
-    """Per text: the size of its n-gram set, a hash of the whole set (null: empty set) and its slice keys."""
-
-    @F.pandas_udf(SKETCH)
-    def sketch(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text in texts:
-            grams = ngram_set(text, words)
-            rows.append((len(grams), set_id(grams), slice_keys(grams, percent)) if len(grams) else (0, None, []))
-        return pd.DataFrame(
-            {
-                "n_shingles": np.array([r[0] for r in rows], np.int64),
-                "set_id": pd.array([r[1] for r in rows], "Int64"),
-                "slices": [r[2] for r in rows],
-            }
-        )
+def set_sizes(words: int):
+    """Per text: the size of its n-gram set and a hash of the whole set (null: empty set)."""
+
+    @F.pandas_udf("n_shingles bigint, set_id bigint")
+    def sizes(texts: pd.Series) -> pd.DataFrame:
+        sets = [ngram_set(text, words) for text in texts]
+        names = [set_id(grams) if len(grams) else None for grams in sets]
+        return pd.DataFrame({"n_shingles": np.array([*map(len, sets)], np.int64), "set_id": pd.array(names, "Int64")})
+
+    return sizes
 
-    return sketch
+
+def set_keys(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """``key, node``: the slices of each text's set under the hash of the set; copies that are read together count once."""
+
+    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), 1_000):
+                found: dict[int, list[int]] = {}
+                for text in batch["text"].iloc[start : start + 1_000].drop_duplicates():
+                    grams = ngram_set(text, words)
+                    if len(grams) and (node := set_id(grams)) not in found:
+                        found[node] = slice_keys(grams, percent)
+                key = np.fromiter((k for slices in found.values() for k in slices), np.int64)
+                yield pd.DataFrame({"key": key, "node": np.repeat(np.array([*found], np.int64), [*map(len, found.values())])})
+
+    return texts.select("text").mapInPandas(keys, "key bigint, node bigint")
 
 
 class _PrefixTree:
@@ -201,16 +207,15 @@ def similarity_groups(docs: DataFrame, text: str | Column = "text", words: int =
     null ``doc_id`` is linked with nothing and has a null component.  Repeated
     rows each get a row.
     """
-    sketch = sketches(words, percent)(F.col(text) if isinstance(text, str) else text)
-    known = settle(docs.select("doc_id", sketch.alias("s")).select("doc_id", "s.*"), "ngram-sets")
-    usable = known.filter(F.col("doc_id").isNotNull() & F.col("set_id").isNotNull())
-    keys = usable.select(
-        F.explode("slices").alias("key"), F.col("set_id").alias("node"), F.col("n_shingles").alias("weight")
-    )
-    meetings = blocks(key_groups(keys), BLOCK_NGRAMS)
-    holders = usable.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    wanted = meetings.join(holders.withColumnRenamed("set_id", "node"), "node").select("block", "node", "doc_id")
-    texts = docs.select("doc_id", (F.col(text) if isinstance(text, str) else text).alias("text"))
+    content = F.col(text) if isinstance(text, str) else text
+    known = docs.select("doc_id", set_sizes(words)(content).alias("s")).select("doc_id", "s.*")
+    known = settle(known, "ngram-sets")
+    texts = docs.filter(F.col("doc_id").isNotNull()).select("doc_id", content.alias("text"))
+    holders = known.filter(F.col("doc_id").isNotNull() & F.col("set_id").isNotNull()).groupBy("set_id")
+    holders = holders.agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("weight"))
+    candidates = connected_components(neighbours(set_keys(texts, words, percent)))
+    members = settle(candidates.join(holders.withColumnRenamed("set_id", "node"), "node"), "similar-candidates")
+    wanted = blocks(members, BLOCK_NGRAMS).join(members.select("node", "doc_id"), "node")
 
     def read(node: int, found: str | None) -> np.ndarray | None:
         grams = ngram_set(found, words)
@@ -219,7 +224,7 @@ def similarity_groups(docs: DataFrame, text: str | Column = "text", words: int =
     pairs = compare_blocks(texts.join(wanted, "doc_id"), read, lambda sets: similar_sets(sets, percent))
     linked = connected_components(pairs).select(F.col("node").alias("set_id"), "component")
     # One row per distinct set from here on; copies only come back in the last join.
-    classes = holders.join(linked, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    classes = holders.drop("weight").join(linked, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = classes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = join_hot(classes.select("set_id", "component"), smallest, "component").select("set_id", "component_id")
     return join_hot(known.select("doc_id", "n_shingles", "set_id"), named, "set_id", "left").select(
