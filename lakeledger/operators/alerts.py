@@ -6,10 +6,13 @@ inside a streaming micro-batch and gives the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeledger.functions.columns import digits_only
+from lakeledger.operators.dedup import dedup_by_key
 
 # Amount bands of the high-amount rule, in the transaction's own currency:
 # the highest band reached sets the risk level.
@@ -78,3 +81,49 @@ def unseen_phone_alerts(mobile: DataFrame, clients: DataFrame) -> DataFrame:
         F.col("date_operation").alias("date_alerte"),
         F.lit("OUVERTE").alias("statut"),
     )
+
+
+#: Attributes of a transaction whose new values are reported, and as what.
+WATCHED = {"devise": "PAYS_ANORMAL", "canal": "CONNEXION_SUSPECTE"}
+
+
+def first_values(fact: DataFrame, attributes: Mapping[str, str] = WATCHED) -> DataFrame:
+    """The first transaction of each client with each value of some attributes.
+
+    ``cle`` is the value without case and surrounding blanks.  Each map task
+    passes on one row per client and value, so a busy client doesn't weigh.
+    """
+    values = F.array(*(F.struct(F.lit(a).alias("attribut"), F.col(a).cast("string").alias("valeur")) for a in attributes))
+    rows = fact.filter(F.col("client_id").isNotNull())
+    rows = rows.select("client_id", "transaction_id", "date_transaction", F.inline(values)).filter(F.col("valeur").isNotNull())
+    return earliest_values(rows.withColumn("cle", F.upper(F.regexp_replace("valeur", r"^\s+|\s+$", ""))))
+
+
+def earliest_values(firsts: DataFrame) -> DataFrame:
+    """One row per client and value from the firsts of several sets of transactions."""
+    return dedup_by_key(firsts, ["client_id", "attribut", "cle"], ["transaction_id"])
+
+
+def unseen_value_alerts(firsts: DataFrame, known: DataFrame | None = None, attributes: Mapping[str, str] = WATCHED) -> DataFrame:
+    """Alerts for values that a client's earlier transactions didn't show; the client's first value raises none.
+
+    ``firsts`` are the :func:`first_values` of the transactions, and ``known``
+    those of transactions before them.
+    """
+    rows = firsts.withColumn("known", F.lit(False))
+    if known is not None:
+        asked = firsts.select("client_id").distinct()
+        rows = rows.unionByName(known.join(asked, "client_id", "left_semi").withColumn("known", F.lit(True)))
+    # Both windows hold the different values of one client, not its transactions.
+    profile, value = Window.partitionBy("client_id", "attribut"), Window.partitionBy("client_id", "attribut", "cle")
+    rows = rows.withColumn("start", F.min("transaction_id").over(profile)).withColumn("seen", F.max("known").over(value))
+    kind = F.create_map(*(F.lit(x) for pair in attributes.items() for x in pair))[F.col("attribut")]
+    return rows.filter(~F.col("seen") & (F.col("transaction_id") > F.col("start"))).select(
+        "transaction_id",
+        "attribut",
+        "client_id",
+        "valeur",
+        kind.alias("type_alerte"),
+        F.col("date_transaction").alias("date_alerte"),
+        F.lit("OUVERTE").alias("statut"),
+    )

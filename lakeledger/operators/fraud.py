@@ -1,9 +1,10 @@
 """Transaction fraud model: features, training on the suspicion flag, scoring.
 
-Features use only a transaction's own columns (not its label) and the same
-account's strictly earlier rows.  Account history is computed with the
-bucketed running sums of :mod:`lakeledger.operators.ledger`, so the busiest
-account is split by day rather than sorted in one task.  The model is a
+Features use only a transaction's own columns (not its label) and the rows of
+the same account that arrived before it, which have lower ids.  So a stream
+that keeps each account's totals gives a transaction the features that the
+whole table gives it.  Running totals are made in ranges of ids, so that the
+busiest account is split over many tasks.  The model is a
 Spark ML pipeline (indexers, assembler, gradient-boosted trees) and is stored
 with ``PipelineModel.save`` for the scoring stream.
 """
@@ -11,15 +12,15 @@ with ``PipelineModel.save`` for the scoring stream.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeledger.operators.ledger import running_total
 
 SPLIT = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 CATEGORICAL = ("type_transaction", "canal", "devise", "statut")
@@ -38,22 +39,45 @@ NUMERIC = (
 )
 
 
-def _history(fact: DataFrame) -> DataFrame:
-    """Count and mean amount of the account's earlier rows (ties by transaction_id)."""
+#: Transaction ids in a range of running totals.
+ID_RANGE = 100_000
+
+
+def account_totals(rows: DataFrame) -> DataFrame:
+    """``compte_id, n, total``: transactions and summed amounts, from transactions' or batches' totals."""
+    if "total" not in rows.columns:
+        rows = rows.select("compte_id", F.lit(1).cast("bigint").alias("n"), F.col("montant").alias("total"))
+    sums = (F.sum("n").alias("n"), F.sum("total").cast("decimal(25,2)").alias("total"))
+    return rows.filter(F.col("compte_id").isNotNull()).groupBy("compte_id").agg(*sums)
+
+
+def _history(fact: DataFrame, before: DataFrame | None) -> DataFrame:
+    """Number and mean amount of the account's rows that arrived earlier, those of ``before`` included."""
     rows = fact.filter(F.col("compte_id").isNotNull()).select(
-        "transaction_id", "compte_id", "date_transaction", F.col("montant").cast("double").alias("__amt"), F.lit(1).alias("__one")
-    ).filter(F.col("date_transaction").isNotNull())
-    n = running_total(rows, "compte_id", "date_transaction", "transaction_id", "__one", "__n", "bigint")
-    s = running_total(n, "compte_id", "date_transaction", "transaction_id", "__amt", "__s", "double")
-    return s.select(
-        "transaction_id",
-        (F.col("__n") - 1).alias("prior_n"),
-        F.when(F.col("__n") > 1, (F.col("__s") - F.col("__amt")) / (F.col("__n") - 1)).alias("prior_mean"),
+        "transaction_id", "compte_id", "montant", F.floor(F.col("transaction_id") / ID_RANGE).alias("range")
     )
+    totals = rows.groupBy("compte_id", "range").agg(F.count(F.lit(1)).alias("n"), F.sum("montant").alias("total"))
+    if before is not None:
+        asked = totals.select("compte_id").distinct()
+        known = before.join(asked, "compte_id", "left_semi").withColumn("range", F.lit(-1).cast("bigint"))
+        totals = totals.unionByName(known.select(totals.columns))
+    earlier = Window.partitionBy("compte_id").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("compte_id", "range", *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in ("n", "total")))
+    within = Window.partitionBy("compte_id", "range").orderBy("transaction_id").rowsBetween(Window.unboundedPreceding, -1)
+    n = F.col("n") + F.count(F.lit(1)).over(within)
+    total = F.col("total") + F.coalesce(F.sum("montant").over(within), F.lit(0))
+    return (
+        rows.join(offsets, ["compte_id", "range"])
+        .select("transaction_id", n.alias("prior_n"), total.cast("double").alias("prior_total"))
+        .select("transaction_id", "prior_n", F.when(F.col("prior_n") > 0, F.col("prior_total") / F.col("prior_n")).alias("prior_mean"))
+    )
+
 
+def features(fact: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """Model features per transaction; the label column is carried but never used as input.
 
-def features(fact: DataFrame) -> DataFrame:
-    """Model features per transaction; the label column is carried but never used as input."""
+    ``before`` has the :func:`account_totals` of transactions that arrived before all of these.
+    """
     amt = F.col("montant").cast("double")
     base = fact.select(
         "transaction_id",
@@ -71,7 +95,7 @@ def features(fact: DataFrame) -> DataFrame:
             (F.unix_micros("ingestion_date") - F.unix_micros("date_transaction")) / F.lit(3.6e9), F.lit(0.0)
         ).alias("lateness_h"),
     )
-    hist = _history(fact)
+    hist = _history(fact, before)
     out = base.join(hist, "transaction_id", "left")
     return out.withColumn("prior_n", F.coalesce(F.col("prior_n").cast("double"), F.lit(0.0))).withColumn(
         "amount_vs_prior", F.coalesce(F.col("amount") / F.col("prior_mean"), F.lit(1.0))
@@ -86,7 +110,7 @@ def pipeline(max_iter: int = 40, depth: int = 5) -> Pipeline:
 
 
 def split(fact: DataFrame, at=SPLIT) -> tuple[DataFrame, DataFrame]:
-    rows = features(fact.filter(F.col("est_suspecte").isNotNull()))
+    rows = features(fact).filter(F.col("est_suspecte").isNotNull())
     cut = F.col("date_transaction") < F.lit(at).cast("timestamp")
     train = rows.filter(cut).withColumn("label", F.col("est_suspecte").cast("double"))
     held_out = rows.filter(~cut | F.col("date_transaction").isNull())
@@ -104,6 +128,27 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return scored.select("transaction_id", vector_to_array("probability")[1].alias("score"))
 
 
+def highest_reached(scores: DataFrame, share: float) -> float:
+    """The highest score that at least a ``share`` of the rows reach.
+
+    An approximate quantile leaves a narrow range of scores, and counts halve
+    it until one score is left, so no task sorts all rows.
+    """
+    n = scores.count()
+    wanted = max(1, math.ceil(share * n))
+    low, high = scores.agg(F.min("score"), F.max("score")).first()
+    while low < high:
+        middle = scores.filter((F.col("score") > low) & (F.col("score") <= high))
+        pivot = middle.agg(F.percentile_approx("score", 0.5)).first()[0]
+        if scores.filter(F.col("score") >= pivot).count() >= wanted:
+            if pivot == high:
+                return high
+            low = pivot
+        else:
+            high = scores.filter(F.col("score") < pivot).agg(F.max("score")).first()[0]
+    return low
+
+
 def roc_auc(scores: DataFrame, labels: DataFrame) -> float:
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 

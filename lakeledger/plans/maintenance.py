@@ -1,24 +1,25 @@
-"""Maintenance jobs on stored tables: cascading deletes, keyed updates, incremental merges.
+"""Maintenance jobs on stored tables: cascading deletes, keyed updates, incremental merges, histories.
 
-Parquet tables cannot be rewritten while they are being read, so each job
-computes its result, cuts the lineage with a reliable ``checkpoint()`` in
-the session's shared checkpoint folder, and only then replaces the stored
-table.
+Each job reads the current version of its tables and stores the next one
+beside it (see :mod:`lakeledger.sources.lakehouse`), so a stopped job loses
+nothing and is simply run again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeledger.operators import integrity
+from lakeledger.operators import history, integrity, models
 from lakeledger.operators.cleaning import mouvements_cleaner
 from lakeledger.operators.dedup import dedup_by_key
 from lakeledger.schemas import SOURCE_TABLES
 from lakeledger.session import configure
 from lakeledger.sources.files import read_source
-from lakeledger.sources.lakehouse import Lakehouse
+from lakeledger.sources.lakehouse import Lakehouse, Version, settle
 
 CASCADE_SCHEMA = T.StructType(
     [
@@ -30,12 +31,6 @@ CASCADE_SCHEMA = T.StructType(
 )
 
 
-def _replace(spark: SparkSession, lake: Lakehouse, df: DataFrame, layer: str, table: str) -> DataFrame:
-    settled = df.checkpoint(eager=True)
-    lake.write(settled, layer, table)
-    return lake.read(layer, table)
-
-
 # ---------------------------------------------------------------- cascade delete
 
 
@@ -51,11 +46,9 @@ def cascade_delete_clients(spark: SparkSession, lake: Lakehouse, layer: str = "b
     roots = {"titulaires": tables["titulaires"].filter(F.col("est_actif") == F.lit(False))}
     pruned, _ = integrity.cascade_delete(tables, roots)
     before = {t: tables[t].count() for t in names}
-    # Every pruned table depends on its parents' stored rows: settle them all before replacing any.
-    settled = {t: pruned[t].checkpoint(eager=True) for t in names}
     rows = []
     for t in names:
-        lake.write(settled[t], layer, t)
+        lake.write(pruned[t], layer, t)
         after = lake.read(layer, t).count()
         rows.append((t, before[t], before[t] - after, after))
     return spark.createDataFrame(rows, CASCADE_SCHEMA)
@@ -118,34 +111,107 @@ SELECT t AS table_name, b AS rows_before, d AS rows_deleted, b - d AS rows_after
 def update_stored(
     spark: SparkSession, lake: Lakehouse, layer: str, table: str, changes: DataFrame, key: str, at
 ) -> DataFrame:
-    """Apply a change batch to a stored table by key and write it back in place."""
+    """Apply a change batch to a stored table by key."""
     configure(spark)
-    current = lake.read(layer, table)
-    updated = integrity.apply_updates(current, changes, key, at)
-    return _replace(spark, lake, updated, layer, table)
+    lake.write(integrity.apply_updates(lake.read(layer, table), changes, key, at), layer, table)
+    return lake.read(layer, table)
 
 
-# ---------------------------------------------------------------- incremental silver transactions
+# ---------------------------------------------------------------- incremental transactions
 
 
-def merge_transactions(stored: DataFrame | None, arriving: DataFrame) -> DataFrame:
-    """Silver transactions after merging newly arrived rows.
+def stage_arrivals(lake: Lakehouse, layer: str, table: str, arriving: DataFrame) -> tuple[Version, list[str]] | None:
+    """Stage the merge of arriving cleaned transactions into a table that is stored by month.
 
-    Arriving rows pass the silver filters; then at most one row per reference
-    survives across stored and arriving rows, the lowest ``transaction_id``
-    winning, so an arriving row may replace a stored one.  Merging the same
-    rows again changes nothing.
+    One row per reference stays among stored and arriving rows, that with the
+    lowest ``transaction_id``, so an arriving row may displace a stored one.
+    Returns the staged version and the months in which rows are added or
+    removed, or None if there are none.  Of the other months only references
+    and ids are read.
     """
-    cleaner = mouvements_cleaner()
-    filtered = cleaner.clean(arriving)
-    cols = filtered.columns
-    both = filtered if stored is None else stored.select(*cols).unionByName(filtered)
-    return dedup_by_key(both, ["reference"], ["transaction_id"]).select(*cols)
+    month = F.date_format("date_transaction", "yyyy-MM")
+    arriving = settle(dedup_by_key(arriving, ["reference"], ["transaction_id"]), "arrivals")
+    if not lake.exists(layer, table):
+        staged = lake.stage_parts(arriving, layer, table, month)
+        return staged, sorted(staged.folders)
+
+    def keys(rows: DataFrame, arrives: bool) -> DataFrame:
+        return rows.select("reference", "transaction_id", month.alias("month"), F.lit(arrives).alias("arrives"))
+
+    asked = arriving.select(F.col("reference").alias("asked"))
+    rivals = keys(lake.read(layer, table), False).join(asked, F.col("reference").eqNullSafe(F.col("asked")), "left_semi")
+    order = Window.partitionBy("reference").orderBy("transaction_id", "arrives")
+    wins = F.row_number().over(order) == 1
+    # Arriving rows that win are added, stored ones that lose are removed.
+    changes = keys(arriving, True).unionByName(rivals).withColumn("wins", wins).filter(F.col("wins") == F.col("arrives"))
+    changes = settle(changes, "changes")
+    months = sorted(r["month"] for r in changes.select("month").distinct().collect())
+    if not months:
+        return None
+    removed, added = (changes.filter(F.col("arrives") == a).select("transaction_id") for a in (False, True))
+    kept = lake.read(layer, table, months).join(removed, "transaction_id", "left_anti")
+    rows = kept.unionByName(arriving.join(added, "transaction_id", "left_semi")).select(arriving.columns)
+    return lake.stage_parts(rows, layer, table, month, months), months
 
 
 def merge_into_silver(spark: SparkSession, lake: Lakehouse, arriving: DataFrame, table: str = "mouvements") -> DataFrame:
-    """Merge arriving transactions into ``silver.<table>`` and store the result."""
+    """Clean arriving transactions and merge them into ``silver.<table>``, rewriting only the months they touch."""
+    configure(spark)
+    merged = stage_arrivals(lake, "silver", table, mouvements_cleaner().clean(arriving))
+    if merged:
+        lake.publish(merged[0])
+    return lake.read("silver", table)
+
+
+def refresh_transaction_facts(spark: SparkSession, lake: Lakehouse, arriving: DataFrame, comptes: DataFrame) -> list[str]:
+    """Bring the gold transaction fact and monthly revenue up to date with arriving source transactions.
+
+    ``comptes`` are the cleaned accounts.  Returns the months (``2025-06``)
+    that were written; a delivery that was merged before writes nothing.
+    """
+    configure(spark)
+    merged = stage_arrivals(lake, "gold", "fact_transactions", models.fact_transactions(mouvements_cleaner().clean(arriving), comptes))
+    if not merged:
+        return []
+    staged, months = merged
+    revenue = models.kpi_revenus_mensuels(lake.read_version(staged, months))
+    if lake.exists("gold", "kpi_revenus_mensuels"):
+        others = lake.read("gold", "kpi_revenus_mensuels").filter(~F.date_format("mois", "yyyy-MM").isin(months))
+        revenue = models.newest_first(others.unionByName(revenue))
+    # The fact comes last: after a stop before it, the next run finds the same months to do.
+    lake.write(revenue, "gold", "kpi_revenus_mensuels")
+    lake.publish(staged)
+    return months
+
+
+# ---------------------------------------------------------------- histories
+
+
+def record_load(spark: SparkSession, lake: Lakehouse, layer: str, table: str, load: DataFrame, key: str, at: dt.datetime) -> bool:
+    """Extend a table's history by a full load, and say whether it changed anything.
+
+    The stored table has the load's columns and the period ``valide_du`` to
+    ``valide_au`` in which the row was so; see :func:`history.next_versions`.
+    Current versions form one part, and those that ended with a load another,
+    so ended versions are never written again.  Recording the latest load
+    again changes nothing; another load for its time, or an older one, is an
+    error.
+    """
     configure(spark)
-    stored = lake.read("silver", table) if lake.exists("silver", table) else None
-    merged = merge_transactions(stored, arriving)
-    return _replace(spark, lake, merged, "silver", table)
+    name = f"{at.astimezone(dt.timezone.utc):%Y%m%dT%H%M%S}"
+    part = F.when(F.col("valide_au").isNull(), "current").otherwise(name)
+    if not lake.exists(layer, table):
+        lake.publish(lake.stage_parts(history.first_versions(load, at), layer, table, part))
+        return True
+    current = lake.read(layer, table, ["current"])
+    seen = Observation()
+    latest = F.max(F.when(~F.col("changed"), F.unix_micros("valide_du"))).alias("latest")
+    versions = history.next_versions(current, load, key, at).observe(seen, F.count_if("changed").alias("n"), latest)
+    staged = lake.stage_parts(versions.drop("changed"), layer, table, part, ["current", name])
+    if not seen.get["n"]:
+        return False
+    ended = [p for p in lake.current(layer, table).folders if p != "current"]
+    if name <= max(ended, default="") or (seen.get["latest"] or 0) >= at.timestamp() * 1_000_000:
+        raise ValueError(f"{layer}.{table} holds a load of {at} or later already")
+    lake.publish(staged)
+    return True

@@ -73,10 +73,10 @@ def stream_land_channel_events(spark: SparkSession, source_dir: str, root: str |
     return out
 
 
-def run_cleaned_stream(spark: SparkSession, source_dir: str, root: str, max_files_per_trigger=None) -> str:
+def run_cleaned_stream(spark: SparkSession, source_dir: str, root: str, max_files_per_trigger=None, then=()) -> str:
     comptes = clean_comptes(read_source(spark, source_dir, "comptes"))
     q = transactions.run_transaction_stream(
-        spark, source_dir, comptes, root, f"{root}/_checkpoints/clean_transactions", max_files_per_trigger
+        spark, source_dir, comptes, root, f"{root}/_checkpoints/clean_transactions", max_files_per_trigger, then=then
     )
     _await(q)
     return root
@@ -112,6 +112,16 @@ def stream_high_amount_alerts(spark: SparkSession, source_dir: str, root: str |
     return transactions.amount_alerts(spark, root)
 
 
+def stream_unseen_value_alerts(
+    spark: SparkSession, source_dir: str, root: str | None = None, max_files_per_trigger=None
+) -> DataFrame:
+    """Alerts for currencies and channels that a client's transactions show for the first time."""
+    configure(spark)
+    root = root or fresh_folder(spark, "streams")
+    run_cleaned_stream(spark, source_dir, root, max_files_per_trigger, [transactions.unseen_values(spark, root)])
+    return transactions.value_alerts(spark, root)
+
+
 # ---------------------------------------------------------------- mobile phone alerts
 
 ALERT_SCHEMA = T.StructType(

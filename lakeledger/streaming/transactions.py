@@ -8,7 +8,9 @@ One ``foreachBatch`` processor does, per micro-batch:
    are removed with an anti-join against the landed table;
 3. the account owner from the static cleaned accounts (stream-static join);
 4. the batch's rows are appended to the silver stream table, and its partial
-   window aggregates to the gold stream tables.
+   window aggregates to the gold stream tables;
+5. further steps, such as alerts that need what earlier batches showed, get
+   the same rows under the same batch number.
 
 Window indicators are stored as per-batch partial aggregates and summed when
 read, so a late row always counts in its window, no watermark ever drops it,
@@ -18,25 +20,35 @@ and a replayed batch overwrites its own partials.  Every write goes to a
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeledger.operators import models
-from lakeledger.operators.alerts import burst_windows, high_amount_alerts
+from lakeledger.operators.alerts import (
+    burst_windows,
+    earliest_values,
+    first_values,
+    high_amount_alerts,
+    unseen_value_alerts,
+)
 from lakeledger.operators.cleaning import Require, mouvements_cleaner
 from lakeledger.operators.dedup import dedup_by_key
 from lakeledger.plans import gold as gold_sql
 from lakeledger.session import configure
 from lakeledger.sources.lakehouse import path_exists
 from lakeledger.streaming.landing import BATCH_COL, read_events, read_landed, write_batch
+from lakeledger.streaming.state import BatchState
 
 SILVER = "silver_mouvements"
 HOURLY = "kpi_hourly"
 SLIDING = "kpi_sliding"
 BURSTS = "burst_partials"
 ALERTS = "alertes_montant"
+NEW_VALUES = "alertes_valeur"
+
+Step = Callable[[DataFrame, int], None]
 
 
 def stream_filters() -> list:
@@ -58,8 +70,21 @@ def hourly_partials(rows: DataFrame, size: str = "1 hour", slide: str | None = N
     )
 
 
-def transaction_batch(root: str, comptes: DataFrame) -> Callable[[DataFrame, int], None]:
-    """The per-batch processor writing under ``root``."""
+def unseen_values(spark: SparkSession, root: str) -> Step:
+    """A step that stores an alert for each value that is new for its client."""
+    profiles = BatchState(spark, f"{root}/_state/valeurs", earliest_values)
+
+    def process(cleaned: DataFrame, batch_id: int) -> None:
+        firsts = first_values(cleaned).persist()
+        write_batch(unseen_value_alerts(firsts, profiles.before(batch_id)), f"{root}/{NEW_VALUES}", batch_id)
+        profiles.add(firsts, batch_id)
+        firsts.unpersist()
+
+    return process
+
+
+def transaction_batch(root: str, comptes: DataFrame, then: Sequence[Step] = ()) -> Step:
+    """The per-batch processor writing under ``root``, and further steps on the cleaned rows."""
     owners = comptes.select("compte_id", "client_id")
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -75,6 +100,8 @@ def transaction_batch(root: str, comptes: DataFrame) -> Callable[[DataFrame, int
         write_batch(hourly_partials(cleaned, "1 hour", "15 minutes", by=("canal",)), f"{root}/{SLIDING}", batch_id)
         write_batch(burst_windows(cleaned), f"{root}/{BURSTS}", batch_id)
         write_batch(high_amount_alerts(cleaned), f"{root}/{ALERTS}", batch_id)
+        for step in then:
+            step(cleaned, batch_id)
         cleaned.unpersist()
 
     return process
@@ -88,11 +115,13 @@ def run_transaction_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    then: Sequence[Step] = (),
 ):
     """Start the cleaned-transaction stream; returns the streaming query."""
     configure(spark)
     events = read_events(spark, source_dir, "mouvements", max_files_per_trigger)
-    writer = events.writeStream.foreachBatch(transaction_batch(root, comptes)).option("checkpointLocation", checkpoint)
+    writer = events.writeStream.foreachBatch(transaction_batch(root, comptes, then))
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.queryName("clean_transactions").start()
 
@@ -130,6 +159,10 @@ def amount_alerts(spark: SparkSession, root: str) -> DataFrame:
     return read_landed(spark, f"{root}/{ALERTS}")
 
 
+def value_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return read_landed(spark, f"{root}/{NEW_VALUES}")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # The final stream tables equal these batch statements over the same rows.
 
@@ -174,3 +207,19 @@ WHERE compte_id IS NOT NULL
 GROUP BY 1, 2, 3
 HAVING count(*) >= 5
 """
+
+UNSEEN_VALUE_ALERTS_SQL = f"""
+WITH fact AS ({gold_sql.FACT_TRANSACTIONS_SQL}),
+shown AS (
+    SELECT transaction_id, client_id, date_transaction, 'devise' AS attribut, devise AS valeur,
+           'PAYS_ANORMAL' AS type_alerte FROM fact
+    UNION ALL SELECT transaction_id, client_id, date_transaction, 'canal', canal, 'CONNEXION_SUSPECTE' FROM fact
+),
+placed AS (
+    SELECT *, min(transaction_id) OVER (PARTITION BY client_id, attribut) AS start,
+           min(transaction_id) OVER (PARTITION BY client_id, attribut, upper(trim(valeur))) AS first
+    FROM shown WHERE client_id IS NOT NULL AND valeur IS NOT NULL
+)
+SELECT transaction_id, attribut, client_id, valeur, type_alerte, date_transaction AS date_alerte, 'OUVERTE' AS statut
+FROM placed WHERE transaction_id = first AND first > start
+"""
