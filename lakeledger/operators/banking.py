@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeledger.operators.graph import join_hot
 
 AS_OF = dt.date(2025, 9, 1)
 DAYS_PER_TERM = 30
@@ -146,14 +147,14 @@ def card_holders(cartes: DataFrame, comptes: DataFrame, titulaires: DataFrame) -
 # ---------------------------------------------------------------- ledger postings
 
 
-def ledger_postings(
+def identified_postings(
     paiements: DataFrame,
     virements: DataFrame,
     atm: DataFrame,
     mobile: DataFrame,
     cartes: DataFrame,
 ) -> DataFrame:
-    """Channel operations as signed postings on an account, as the source ledger records them."""
+    """The :func:`ledger_postings`, each with the ``transaction_id`` that its operation names."""
     card_account = cartes.select("carte_id", F.col("compte_id").alias("__card_account"))
     neg = -F.col("montant")
 
@@ -166,6 +167,7 @@ def ledger_postings(
             amount.cast("decimal(15,2)").alias("montant"),
             F.col(ts).alias("date_transaction"),
             "statut",
+            "transaction_id",
         )
 
     v = posting(virements, "virements", "virement_id", F.col("compte_source_id"), F.lit("TRANSFERT"), neg, "date_virement")
@@ -196,3 +198,36 @@ def ledger_postings(
     )
     return v.unionByName(p).unionByName(a).unionByName(m)
 
+
+def ledger_postings(
+    paiements: DataFrame, virements: DataFrame, atm: DataFrame, mobile: DataFrame, cartes: DataFrame
+) -> DataFrame:
+    """Channel operations as signed postings on an account, as the source ledger records them."""
+    return identified_postings(paiements, virements, atm, mobile, cartes).drop("transaction_id")
+
+
+#: Fields in which a transaction should equal the posting of its operation, and the columns that say so.
+COMPARED = {
+    "compte_id": "compte_egal",
+    "type_transaction": "type_egal",
+    "montant": "montant_egal",
+    "date_transaction": "date_egale",
+    "statut": "statut_egal",
+}
+
+
+def ledger_reconciliation(postings: DataFrame, mouvements: DataFrame) -> DataFrame:
+    """Each posting compared, field by field, with the account transaction that its operation names.
+
+    ``postings`` come from :func:`identified_postings`.  ``nb_operations``
+    counts the operations that name the same transaction.  Comparisons are
+    NULL where the transaction doesn't exist.
+    """
+    ledger = mouvements.select("transaction_id", F.struct(*COMPARED).alias("ecriture")).distinct()
+    claims = postings.filter(F.col("transaction_id").isNotNull()).groupBy("transaction_id")
+    claimed = claims.agg(F.count(F.lit(1)).alias("nb_operations")).join(ledger, "transaction_id", "left")
+    found = F.col("ecriture").isNotNull()
+    equal = [F.when(found, F.col(c).eqNullSafe(F.col(f"ecriture.{c}"))).alias(name) for c, name in COMPARED.items()]
+    return join_hot(postings.withColumn("named", F.col("transaction_id")), claimed, "transaction_id", "left").select(
+        "source_table", "source_id", F.col("named").alias("transaction_id"), found.alias("trouve"), *equal, "nb_operations"
+    )

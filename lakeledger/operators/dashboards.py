@@ -7,7 +7,9 @@ one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeledger.functions.columns import month_start
@@ -90,3 +92,74 @@ def star_query(fact: DataFrame, dim_clients: DataFrame, dim_dates: DataFrame) ->
         F.sum("n").alias("nb_transactions"),
         F.sum("m").cast("decimal(25,2)").alias("montant_total"),
     )
+
+
+# ---------------------------------------------------------------- reports by period
+
+#: Calendar periods of a report: the name by which Spark truncates dates, and their months; a day has none.
+GRAINS = {"jour": ("day", 0), "mois": ("month", 1), "trimestre": ("quarter", 3), "annee": ("year", 12)}
+
+
+def _period_before(grain: str) -> Column:
+    months = GRAINS[grain][1]
+    return F.add_months("periode", -months) if months else F.date_sub("periode", 1)
+
+
+def star_report(
+    fact: DataFrame, dim_comptes: DataFrame, dim_clients: DataFrame, grains: Sequence[str], attributes: Sequence[str]
+) -> DataFrame:
+    """Transactions per calendar period and combination of attributes, with the total of the period before.
+
+    An attribute is a column of the fact, or else of the transaction's account
+    or client.  The fact is first reduced to a row per day, account and
+    client, and then to one per day and combination; only those rows are
+    counted once for each grain.
+    """
+    own = [a for a in attributes if a in fact.columns]
+    dimensions = []
+    for key, dimension in (("compte_id", dim_comptes), ("client_id", dim_clients)):
+        found = [a for a in attributes if a in dimension.columns and a not in own and not any(a in d[1] for d in dimensions)]
+        if found:
+            dimensions.append((key, found, dimension))
+    unknown = {*attributes} - {*own}.union(*(d[1] for d in dimensions))
+    if unknown or {*grains} - {*GRAINS}:
+        raise ValueError(f"no such attributes or grains: {sorted(unknown | ({*grains} - {*GRAINS}))}")
+    keys = [key for key, _, _ in dimensions if key not in own]
+    rows = fact.groupBy("date_key", *own, *keys).agg(_count().alias("n"), F.sum("montant").alias("m"))
+    for key, found, dimension in dimensions:
+        rows = rows.join(dimension.select(F.col(key).alias("__key"), *found), F.col(key) == F.col("__key"), "left").drop("__key")
+    days = rows.groupBy("date_key", *attributes).agg(F.sum("n").alias("n"), F.sum("m").alias("m"))
+    periods = F.array(
+        *(F.struct(F.lit(g).alias("grain"), F.date_trunc(GRAINS[g][0], "date_key").cast("date").alias("periode")) for g in grains)
+    )
+    totals = (
+        days.select("n", "m", *attributes, F.inline(periods))
+        .groupBy("grain", "periode", *attributes)
+        .agg(F.sum("n").alias("nb_transactions"), F.sum("m").cast("decimal(25,2)").alias("montant_total"))
+    )
+    # One combination's periods: at most a row a day.
+    earlier = Window.partitionBy("grain", *attributes).orderBy("periode")
+    due = F.coalesce(*(F.when(F.col("grain") == g, _period_before(g)) for g in grains))
+    before = F.when(F.lag("periode").over(earlier) == due, F.lag("montant_total").over(earlier))
+    return totals.withColumn("montant_precedent", before).select(
+        "grain", "periode", *attributes, "nb_transactions", "montant_total", "montant_precedent"
+    )
+
+
+def cohort_retention(dim_clients: DataFrame, fact: DataFrame) -> DataFrame:
+    """Of the clients registered in a month, how many make transactions in that month and each later one."""
+    clients = dim_clients.filter(F.col("date_inscription").isNotNull()).select(
+        "client_id", month_start("date_inscription").alias("cohorte")
+    )
+    active = fact.select("client_id", month_start("date_transaction").alias("mois")).distinct()
+
+    def month_number(c: str) -> Column:
+        return F.year(c) * 12 + F.month(c)
+
+    elapsed = (month_number("mois") - month_number("cohorte")).alias("mois_ecoules")
+    actives = active.join(clients, "client_id").select("cohorte", elapsed).filter("mois_ecoules >= 0")
+    actives = actives.groupBy("cohorte", "mois_ecoules").agg(_count().alias("nb_actifs"))
+    sizes = clients.groupBy("cohorte").agg(_count().alias("nb_clients"))
+    return actives.join(sizes, "cohorte").select(
+        "cohorte", "mois_ecoules", "nb_clients", "nb_actifs", (F.col("nb_actifs") / F.col("nb_clients")).alias("taux_retention")
+    )

@@ -210,6 +210,42 @@ def read_history(spark: SparkSession, history_path: str) -> DataFrame:
     return h.select("run_at", *[f.name for f in RESULT_SCHEMA.fields])
 
 
+# ---------------------------------------------------------------- profile
+
+
+def source_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows, missing values, empty texts and distinct values of each column, from one scan per table.
+
+    Distinct values are counted by sketches of 2**14 registers, off by about
+    1 %.  No value of a column is part of the result.
+    """
+    out = None
+    for name, df in tables.items():
+        totals, rows = [F.count(F.lit(1)).alias("n")], []
+        for i, field in enumerate(df.schema.fields):
+            column, is_text = F.col(f"`{field.name}`"), isinstance(field.dataType, T.StringType)
+            empty = F.count_if(column == "") if is_text else F.lit(None).cast("bigint")
+            totals += [
+                F.count_if(column.isNull()).alias(f"null_{i}"),
+                empty.alias(f"empty_{i}"),
+                F.hll_sketch_estimate(F.hll_sketch_agg(column.cast("string"), 14)).alias(f"distinct_{i}"),
+            ]
+            # Sketches leave empty texts out.
+            distinct = F.col(f"distinct_{i}") + F.when(F.col(f"empty_{i}") > 0, 1).otherwise(0)
+            rows.append(
+                F.struct(
+                    F.lit(field.name).alias("column_name"),
+                    F.col("n").alias("nb_lignes"),
+                    F.col(f"null_{i}").alias("nb_null"),
+                    F.col(f"empty_{i}").alias("nb_vides"),
+                    distinct.cast("bigint").alias("nb_distincts"),
+                )
+            )
+        profile = df.agg(*totals).select(F.lit(name).alias("table_name"), F.inline(F.array(*rows)))
+        out = profile if out is None else out.unionByName(profile)
+    return out
+
+
 # ---------------------------------------------------------------- gold model tests
 
 

@@ -210,6 +210,57 @@ def build_gold(spark: SparkSession, lake: Lakehouse, skip_sources=()) -> DataFra
     return spark.createDataFrame(rows, GOLD_SCHEMA)
 
 
+# Gold models built from another gold model, as it is stored.
+GOLD_READS = {
+    "kpi_revenus_mensuels": ("fact_transactions", models.kpi_revenus_mensuels),
+    "kpi_croissance_clients": ("dim_clients", models.kpi_croissance_clients),
+}
+
+TESTED_SCHEMA = "table_name string, nb_lignes bigint, nb_tests bigint, nb_echecs bigint, statut string"
+
+
+def build_and_test_gold(spark: SparkSession, lake: Lakehouse, select=None, raise_on_failure: bool = True) -> DataFrame:
+    """Build the selected gold models, all by default, and test each before others are built on it.
+
+    A model whose own input failed is skipped, and its stored table kept.
+    Tables that aren't selected stay as they are.  The run fails after all
+    models were tried if one of them failed; the error holds the report.
+    """
+    configure(spark)
+    wanted = list(GOLD_INPUTS if select is None else select)
+    if unknown := {*wanted} - {*GOLD_INPUTS}:
+        raise ValueError(f"no such gold models: {sorted(unknown)}")
+    rows, errors, broken = [], {}, set()
+    # The order of GOLD_INPUTS puts models before those that read them.
+    for name in (n for n in GOLD_INPUTS if n in wanted):
+        tests = [t for t in quality.GOLD_TESTS if t[1] == name]
+        source, model = GOLD_READS.get(name, (None, None))
+        if source in broken:
+            broken.add(name)
+            rows.append((name, None, len(tests), None, "IGNORE"))
+            continue
+        try:
+            if source:
+                frame = model(lake.read("gold", source))
+            else:
+                frame = gold_frames(spark, publish_staging(spark, lake, GOLD_INPUTS[name]))[name]
+            n = _write_counted(lake, frame, "gold", name)
+            results = quality.gold_model_tests({name: lake.read("gold", name)}, tests).collect() if tests else []
+            failed = [f"{r['test']} {r['column']}" for r in results if not r["success"]]
+            rows.append((name, n, len(tests), len(failed), "ECHEC" if failed else "OK"))
+            if failed:
+                errors[name] = ", ".join(failed)
+        except Exception as error:
+            errors[name] = str(error)
+            rows.append((name, None, len(tests), None, "ECHEC"))
+        if name in errors:
+            broken.add(name)
+    report = spark.createDataFrame(rows, TESTED_SCHEMA)
+    if errors and raise_on_failure:
+        raise RefreshFailed("gold", list(errors), report, errors)
+    return report
+
+
 # ---------------------------------------------------------------- nightly refresh
 
 REFRESH_SCHEMA = T.StructType(
@@ -304,6 +355,13 @@ def run_build_gold(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFra
     return build_gold(spark, lake)
 
 
+def run_build_and_test_gold(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFrame:
+    lake = Lakehouse.fresh(spark)
+    ingest_bronze(spark, source_dir, lake)
+    build_silver(spark, lake, as_of=as_of)
+    return build_and_test_gold(spark, lake)
+
+
 def run_nightly_refresh(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFrame:
     return nightly_refresh(spark, source_dir, Lakehouse.fresh(spark), as_of)
 
@@ -365,6 +423,13 @@ SELECT t AS table_name, n AS nb_lignes FROM ({gold_sql.TABLE_CENSUS_SQL})
 UNION ALL SELECT 'dim_dates', 2557
 """
 
+BUILD_AND_TEST_GOLD_SQL = f"""
+SELECT table_name, nb_lignes, count(model) AS nb_tests, count(model) FILTER (WHERE NOT success) AS nb_echecs,
+       CASE WHEN count(model) FILTER (WHERE NOT success) > 0 THEN 'ECHEC' ELSE 'OK' END AS statut
+FROM ({BUILD_GOLD_SQL}) LEFT JOIN ({reports.GOLD_MODEL_TESTS_SQL}) ON model = table_name
+GROUP BY ALL
+"""
+
 NIGHTLY_REFRESH_SQL = f"""
 SELECT 'bronze' AS layer, table_name, rows_written AS nb_lignes FROM ({INGEST_BRONZE_SQL})
 UNION ALL SELECT 'silver', table_name, rows_out FROM ({BUILD_SILVER_SQL})
