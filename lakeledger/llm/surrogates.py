@@ -15,14 +15,18 @@ from pyspark.sql import functions as F
 
 from lakeledger.sources.lakehouse import settle
 
-FEMALE_TITLES = "Mrs|Ms|Miss|Mme|Mlle|Madame|Frau|Señora|Sra|Госпожа|г-жа"
-MALE_TITLES = "Mr|Monsieur|Herr|Señor|Sr|Господин|г-н"
+FEMALE_TITLES = "Mrs|Ms|Miss|Mme|Mlle|Madame|Frau|Señora|Sra|Госпожа|г-жа|Κυρία|κα"
+MALE_TITLES = "Mr|Monsieur|Herr|Señor|Sr|Господин|г-н|Κύριος|κ"
+#: Titles that leave the gender open.
+NEUTRAL_TITLES = "Dr|Prof|Professor|Professeur|Доктор|Профессор|Δρ"
+TITLES = f"{FEMALE_TITLES}|{MALE_TITLES}|{NEUTRAL_TITLES}"
 SECRET_NAMES = "token|secret|password|passwd|api[_-]?key|access[_-]?key"
 
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+)+"
+#: Repeated groups are possessive: the pattern engine would need more stack for each label of a long domain.
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+)++"
 #: McDonald, Anne-Marie, O'Brien; not the ending of "Smith's".
 NAME_WORD = r"\p{Lu}(?:[\p{L}\p{M}]++(?:['’-]\p{Lu}[\p{L}\p{M}]++)*+|(?:['’-]\p{Lu}[\p{L}\p{M}]++)++)"
-NAME = rf"(?<!\p{{L}})(?:{FEMALE_TITLES}|{MALE_TITLES})\.? {NAME_WORD}(?: {NAME_WORD}){{0,2}}"
+NAME = rf"(?<!\p{{L}})(?:{TITLES})\.? {NAME_WORD}(?: {NAME_WORD}){{0,2}}"
 SECRET = rf"(?<![A-Za-z])(?i:{SECRET_NAMES})\s{{0,3}}[=:]\s{{0,3}}\"?[^\s\"]{{6,}}+"
 HEX_SECRET = r"(?<![A-Za-z0-9])[0-9a-fA-F]{32,}+(?![A-Za-z0-9])"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
@@ -45,10 +49,18 @@ GIVEN = {
     ("latin", "m"): "Adam Anton David Emil Felix Hugo Jonas Karl Leo Lukas Max Oskar Paul Simon Tom Viktor",
     ("cyrillic", "f"): "Анна Вера Галина Дарья Елена Жанна Зоя Инна Ирина Лариса Мария Нина Ольга Раиса Софья Юлия",
     ("cyrillic", "m"): "Антон Борис Вадим Глеб Денис Егор Иван Игорь Кирилл Лев Максим Олег Павел Роман Семён Юрий",
+    ("greek", "f"): "Άννα Βάσω Γεωργία Δήμητρα Ειρήνη Ελένη Ζωή Ιωάννα Κατερίνα Μαρία Νίκη Όλγα Ρένα Σοφία Φωτεινή Χριστίνα",
+    ("greek", "m"): "Ανδρέας Βασίλης Γιάννης Γιώργος Δημήτρης Ηλίας Θωμάς Κώστας Λουκάς Μιχάλης Νίκος Παύλος Πέτρος Σπύρος Στέφανος Χρήστος",
+}
+# Where the title leaves the gender open, names of both.
+GIVEN |= {
+    (script, "n"): " ".join(GIVEN[script, "f"].split()[::2] + GIVEN[script, "m"].split()[::2])
+    for script in ("latin", "cyrillic", "greek")
 }
 SYLLABLES = {
     "latin": "ba do fe ga ki lo mar nel por ran sel tam ul ver wes zan",
     "cyrillic": "ба во гар дел жи зан кор лу мар нел по ран сев там ур чер",
+    "greek": "βα γκο δελ ζαν θε κορ λου μαρ νελ πο ραν σε ταμ φι χαρ ψε",
 }
 
 
@@ -68,7 +80,7 @@ def _name_words(match: Column) -> Column:
 
 
 def _kind(match: Column) -> Column:
-    titled = match.rlike(rf"^(?:{FEMALE_TITLES}|{MALE_TITLES})\.? ")
+    titled = match.rlike(rf"^(?:{TITLES})\.? ")
     return (
         F.when(titled, "name")
         .when(match.rlike(rf"^(?i:{SECRET_NAMES})\s*[=:]") | match.rlike("^[0-9a-fA-F]{32,}$"), "secret")
@@ -85,8 +97,8 @@ def _secret_value(match: Column) -> Column:
 
 def _name_kind(match: Column, position: Column) -> Column:
     """``given`` with script and gender, or ``surname`` with script, of a word behind the title."""
-    script = F.when(match.rlike(r"[\x{400}-\x{4FF}]$"), "cyrillic").otherwise("latin")
-    gender = F.when(match.rlike(rf"^(?:{FEMALE_TITLES})\.? "), "f").otherwise("m")
+    script = F.when(match.rlike(r"[\x{400}-\x{4FF}]$"), "cyrillic").when(match.rlike(r"[\x{370}-\x{3FF}]$"), "greek").otherwise("latin")
+    gender = F.when(match.rlike(rf"^(?:{FEMALE_TITLES})\.? "), "f").when(match.rlike(rf"^(?:{MALE_TITLES})\.? "), "m").otherwise("n")
     last = position == F.size(_name_words(match)) - 1
     return F.when(last, F.concat_ws(".", F.lit("surname"), script)).otherwise(
         F.concat_ws(".", F.lit("given"), script, gender)
@@ -143,7 +155,7 @@ def _proposal(part: Column, attempt: Column, key: str) -> Column:
     )
     for script, syllables in SYLLABLES.items():
         found = found.when(kind == f"surname.{script}", F.initcap(_picked(syllables, seed, attempt + 3, "")))
-        for gender in "fm":
+        for gender in "fmn":
             names = _picked(GIVEN[script, gender], seed, attempt + 1, "-")
             found = found.when(kind == f"given.{script}.{gender}", names)
     return F.concat_ws(":", kind, found.otherwise(_redrawn(value, seed)))

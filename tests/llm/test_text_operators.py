@@ -78,6 +78,24 @@ def test_people_are_replaced_where_the_title_is_missing(spark):
     assert got[3] == (docs[2][1], 0)
 
 
+def test_names_keep_their_script_and_titles_of_any_gender_count(spark):
+    # People are made up for the test.
+    docs = [(1, "Mr. Παπαδόπουλος met Dr. John Smith. Smith left.", ""), (2, "Prof. Anna Novak, Κυρία Ελένη Νικολάου", "")]
+    got = {r.doc_id: r.text for r in surrogates.with_surrogates(spark.createDataFrame(docs, DOCS), "key").collect()}
+    m = re.fullmatch(r"Mr\. [Α-Ωα-ωά-ώ]+ met Dr\. (\S+) (\S+)\. (\S+) left\.", got[1])
+    assert m and m[2] == m[3] != "Smith" and m[1] != "John" and "Παπαδ" not in got[1]
+    assert re.fullmatch(r"Prof\. [A-Z]\S+ [A-Z]\S+, Κυρία [Ά-ώ]+ [Ά-ώ]+", got[2]) and not re.search("Novak|Νικολ", got[2])
+
+
+def test_long_runs_of_what_patterns_repeat(spark):
+    # Made up to fill the stack of a pattern engine.
+    n = 50_000
+    runs = ["a@" + "b." * n + "c", "Mr. A" + "'Ab" * n, "token = " + "x" * n, "1 " * n, "1." * n, "AB12" + " ABCD" * n, "f" * n, "+1" + " 23" * n]
+    docs = spark.createDataFrame([(i, run, "") for i, run in enumerate(runs)], DOCS)
+    assert surrogates.with_surrogates(docs, "key").select("doc_id", "replaced").count() == len(runs)
+    assert all(r.text is not None for r in surrogates.with_surrogates(docs, "key").collect())
+
+
 def test_clashing_proposals_are_renewed(spark):
     # More given names than the pool holds: the rest get longer ones.
     parts = spark.createDataFrame([(f"given.latin.f:Name{i}",) for i in range(100)], "part string")
