@@ -14,6 +14,7 @@ import base64
 import hashlib
 import os
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,8 @@ KNOWN_PIECES = 1_000_000
 SHORT = 32
 #: Characters of the texts whose pieces are encoded together.
 TOGETHER = 1_000_000
+#: Short pieces that are merged at once; each takes about a kilobyte then.
+MERGED = 20_000
 
 NO_PAIR = 1 << 62
 
@@ -143,19 +146,25 @@ class Codec:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.pairs = PairRanks(ranks)
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)])
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(PATTERN).findall
         self.known: dict[str, bytes] = {}
 
+    @cached_property
+    def pairs(self) -> PairRanks:
+        return PairRanks(self.ranks)
+
     def _learn(self, pieces: set[str]) -> None:
         new = [p for p in pieces if p not in self.known]
         if len(self.known) + len(new) > KNOWN_PIECES:
             self.known, new = {}, list(pieces)
         data = [p.encode("utf-8", "surrogatepass") for p in new]
         short = [i for i, d in enumerate(data) if len(d) <= SHORT and d not in self.ranks]
-        found = dict(zip(short, merge_short([data[i] for i in short], self.of_byte, self.pairs))) if short else {}
+        found: dict[int, bytes] = {}
+        for start in range(0, len(short), MERGED):
+            part = short[start : start + MERGED]
+            found |= zip(part, merge_short([data[i] for i in part], self.of_byte, self.pairs))
         for i, d in enumerate(data):
             self.known[new[i]] = found[i] if i in found else np.array(merge(d, self.ranks), "<u4").tobytes()
 
@@ -210,6 +219,21 @@ def decoded(spark: SparkSession, ids: str | Column, ranks: dict[bytes, int]) ->
     return decode(ids)
 
 
+def checked_tokens(spark: SparkSession, text: str | Column, ranks: dict[bytes, int]) -> Column:
+    """``token_ids`` of a whole text, and whether they decode to it again (``restored``), from one pass."""
+    codec_of = _codecs(spark, ranks)
+
+    @F.pandas_udf("token_ids array<int>, restored boolean")
+    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = codec_of()
+        for batch in texts:
+            ids = [i.astype(np.int32) for i in codec.encode_all(batch)]
+            restored = [codec.decode(i) == (t or "").encode() for i, t in zip(ids, batch)]
+            yield pd.DataFrame({"token_ids": pd.Series(ids, dtype=object), "restored": np.array(restored, bool)})
+
+    return encode(text)
+
+
 def round_trip(spark: SparkSession, text: str | Column, ranks: dict[bytes, int]) -> Column:
     """Digests of a text's ids and of the bytes they decode to, to compare corpora without moving either.
 
