@@ -89,18 +89,18 @@ def monthly_account_statement(mouvements: DataFrame) -> DataFrame:
     )
 
 
-def velocity_features_24h(fact: DataFrame) -> DataFrame:
-    """Per transaction: the account's count and amount over (t - 24h, t].
+def velocity_features_24h(
+    fact: DataFrame, row: str = "transaction_id", key: str = "compte_id", ts: str = "date_transaction"
+) -> DataFrame:
+    """Per row, a transaction by default: its account's (``key``) count and amount over (t - 24h, t].
 
     A row counts from its time on and stops counting 24 hours later, so a
     running total over these two events gives the frame's totals in one pass,
     however many rows it holds.  Days are totalled apart: a day begins with
     the rows of the day before, which may still count.
     """
-    rows = fact.filter(F.col("compte_id").isNotNull() & F.col("date_transaction").isNotNull()).select(
-        "transaction_id", "compte_id", "date_transaction", "montant"
-    )
-    t = F.unix_micros("date_transaction")
+    rows = fact.filter(F.col(key).isNotNull() & F.col(ts).isNotNull()).select(row, key, ts, "montant")
+    t = F.unix_micros(ts)
     day = F.floor(t / F.lit(DAY_MICROS))
 
     def event(at, in_day, sign: int, target: bool):
@@ -112,7 +112,7 @@ def velocity_features_24h(fact: DataFrame) -> DataFrame:
     both = rows.withColumn("__e", F.explode(events))
     # One composite key: it isn't met by rows placed by account, so each day is dealt out by itself.
     frame = (
-        Window.partitionBy(F.struct("compte_id", "__e.day"))
+        Window.partitionBy(F.struct(key, "__e.day"))
         .orderBy("__e.t")
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -120,5 +120,5 @@ def velocity_features_24h(fact: DataFrame) -> DataFrame:
         both.withColumn("nb_24h", F.sum(F.col("__e.sign").cast("bigint")).over(frame))
         .withColumn("montant_24h", F.sum(F.col("montant") * F.col("__e.sign")).over(frame).cast("decimal(25,2)"))
         .filter(F.col("__e.target"))
-        .select("transaction_id", "compte_id", "date_transaction", "nb_24h", "montant_24h")
+        .select(row, key, ts, "nb_24h", "montant_24h")
     )

@@ -1,4 +1,4 @@
-"""Reports on what clients do: transactions by period and attribute, and how long clients stay active."""
+"""Reports on what clients do: activity by period, how long clients stay active, and signs of misuse."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeledger.operators import dashboards
-from lakeledger.plans import gold
+from lakeledger.operators.dedup import dedup_by_key
+from lakeledger.operators.ledger import velocity_features_24h
+from lakeledger.plans import gold, silver
 from lakeledger.plans.layers import Layers
 
 
@@ -71,3 +73,34 @@ FROM clients JOIN active USING (client_id) JOIN sizes USING (cohorte)
 WHERE mois >= cohorte
 GROUP BY cohorte, mois
 """
+
+
+def card_payment_velocity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per card payment, the number and amount of the card's payments in the 24 hours up to it."""
+    return velocity_features_24h(Layers(spark, source_dir).fact_paiements(), "paiement_id", "carte_id", "date_paiement")
+
+
+CARD_PAYMENT_VELOCITY_SQL = f"""
+SELECT paiement_id, carte_id, date_paiement, count(*) OVER day AS nb_24h,
+       CAST(sum(montant) OVER day AS DECIMAL(25, 2)) AS montant_24h
+FROM ({gold.FACT_PAIEMENTS_SQL})
+WHERE carte_id IS NOT NULL AND date_paiement IS NOT NULL
+WINDOW day AS (PARTITION BY carte_id ORDER BY date_paiement
+               RANGE BETWEEN INTERVAL 86399999999 MICROSECONDS PRECEDING AND CURRENT ROW)
+"""
+
+
+def beneficiary_first_transfer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transfers by which an account pays another account for the first time, as mule accounts are paid."""
+    ends = ["compte_source_id", "compte_destinataire_id"]
+    transfers = Layers(spark, source_dir).clean("virements").dropna(subset=[*ends, "date_virement"])
+    columns = ["virement_id", *ends, "montant", "devise", "date_virement", "statut"]
+    return dedup_by_key(transfers.select(columns), ends, ["date_virement", "virement_id"])
+
+
+BENEFICIARY_FIRST_TRANSFER_SQL = f"""
+SELECT virement_id, compte_source_id, compte_destinataire_id, montant, devise, date_virement, statut
+FROM ({silver.CLEAN_VIREMENTS_SQL})
+WHERE compte_source_id IS NOT NULL AND compte_destinataire_id IS NOT NULL AND date_virement IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY compte_source_id, compte_destinataire_id ORDER BY date_virement, virement_id) = 1
+"""
