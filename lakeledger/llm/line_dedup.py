@@ -164,7 +164,7 @@ def linked_in_block(lines: list[list[str]], percent: int) -> list[tuple[int, int
             rest = at[n + 1 :]
             rest = rest[group[rest] != group[i]]
             if not len(rest):
-                continue
+                break  # all that follow are connected already
             # An edit adds two pairs of neighbours at most, and removes two.
             more = pairs[rest] - pairs[i]
             changed = np.maximum(np.maximum(more, 0).sum(1), np.maximum(-more, 0).sum(1))
@@ -192,8 +192,11 @@ def _shared_start(a: str, b: str) -> int:
     return low
 
 
-def edit_distance(a: str, b: str) -> int:
-    """Levenshtein distance, with the columns of the table as bits of one integer (Myers 1999, Hyyrö 2001)."""
+def edit_distance(a: str, b: str, limit: int | None = None) -> int:
+    """Levenshtein distance, with the columns of the table as bits of one integer (Myers 1999, Hyyrö 2001).
+
+    A distance above ``limit`` may come out as any number above it.
+    """
     same = _shared_start(a, b)
     a, b = a[same:], b[same:]
     same = _shared_start(a[::-1], b[::-1])
@@ -205,12 +208,17 @@ def edit_distance(a: str, b: str) -> int:
         where[c] = where.get(c, 0) | 1 << i
     full, last = (1 << len(a)) - 1, 1 << len(a) - 1
     up, down, distance = full, 0, len(a)
+    # Each further character lowers the distance by one at most.
+    allowed = len(b) + (len(a) + len(b) if limit is None else limit)
     for c in b:
         same = where.get(c, 0)
         diagonal = (((same & up) + up) ^ up) | same | down
         right_up = down | ~(diagonal | up) & full
         right_down = up & diagonal
         distance += bool(right_up & last) - bool(right_down & last)
+        allowed -= 1
+        if distance > allowed:
+            break
         right_up = (right_up << 1 | 1) & full
         up = (right_down << 1 | ~(diagonal | right_up)) & full
         down = right_up & diagonal
@@ -226,7 +234,7 @@ def similar_lines(a: list[str], b: list[str], percent: int) -> bool:
     # Replacing word by word is one way to edit, so its cost is never too low.
     if len(a) == len(b) and sum(max(len(v), len(w)) for v, w in zip(a, b) if v != w) <= allowed:
         return True
-    return edit_distance(x, y) <= allowed
+    return edit_distance(x, y, allowed) <= allowed
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
