@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import numpy as np
 import tiktoken
 
 from lakeledger.llm import byte_bpe, decontamination, sharding, surrogates
@@ -40,6 +41,50 @@ def test_planted_passages_are_found(spark):
     assert decontamination.benchmark_leaks(frame, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_word_for_word(spark):
+    items = [(1, "Name the five great lakes"), (2, "Yes"), (3, "of all nine"), (4, "seven words make up this benchmark item")]
+    texts = ["he said: name the FIVE great lakes!", "yes, of all the nine", "seven words make up that benchmark item", "of all nine"]
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS)
+    found = decontamination.benchmark_leaks(docs, spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert sorted(tuple(r) for r in found) == [(0, 1, 5, 2, 6), (3, 3, 3, 0, 2)]
+
+
+def test_no_leak_escapes_all_masks():
+    """The fewest replaced words that hide a stretch of each length are more than a leak may have."""
+    masks = [(len(m), int(m, 2)) for m in decontamination.MASKS]
+    fewest = {(1, 1): 0}  # the last ten words as bits, and how many there are: 1 where they agree
+    for length in range(2, 200):
+        following = {}
+        for (bits, n), replaced in fewest.items():
+            for same in (0, 1):
+                state = ((bits << 1 | same) & 1023, min(n + 1, 10))
+                if not any(state[1] >= size and state[0] & mask == mask for size, mask in masks):
+                    following[state] = min(following.get(state, length), replaced + 1 - same)
+        fewest = following
+        if length >= decontamination.MIN_WORDS:
+            hidden = min((r for (bits, _), r in fewest.items() if bits & 1), default=length)
+            assert 100 * (length - hidden) < decontamination.MIN_AGREEMENT * length, length
+
+
+def test_leaks_equal_those_of_every_alignment():
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(40)]
+    items = [(i, " ".join(rng.choices(words, k=rng.randint(3, 30)))) for i in range(30)]
+    texts = [None, "", "unknown"]
+    for _, item in items * 4:
+        copy = [w if rng.random() < 0.85 else rng.choice(words) for w in item.split()]
+        texts.append(" ".join(rng.choices(words, k=rng.randint(0, 20)) + copy + rng.choices(words, k=rng.randint(0, 20))))
+    index = decontamination.SeedIndex(items)
+    for text, found in zip(texts, index.leaks(texts), strict=True):
+        own = np.array([index.number.get(w, 0) for w in (text or "").split()], np.uint64)
+        best = {}
+        for (name, _), item in zip(items, index.texts):
+            stretches = [decontamination.aligned_stretch(own, item, shift) for shift in range(-len(item), len(own))]
+            if any(stretches):
+                best[name] = max(filter(None, stretches))
+        assert {name: tuple(rest) for name, *rest in found} == best
+
+
 def test_surrogates_keep_kind_format_and_identity(spark):
     # People, addresses and numbers are made up for the test.
     docs = [
