@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 
 from lakeledger.llm.labelled import labelled_texts
 
-#: Labelled texts of each class at most; the forest grows on the good ones.
+#: Labelled texts of each class at most.
 TRAIN_PER_CLASS = 2_500
 TREES = 100
-TREE_SAMPLE = 256
+TREE_SAMPLE = 1_024
+#: Bad rows for each good one that the forest grows on.  A few show it what sets
+#: them apart, and stay rare enough to be isolated early.
+BAD_SHARE = 0.01
 #: Share of good documents that calibration may reject at most.
 GOOD_LOSS = 0.01
 #: Words of a passage that counts as repeated.
@@ -126,16 +129,17 @@ def grow(stats: np.ndarray, seed: int = 7) -> Forest:
 
 
 def train(stats: np.ndarray, good: np.ndarray) -> Forest | None:
-    """Grow on good rows and reject beyond the score that GOOD_LOSS of them exceed.
+    """Grow on good rows and a few bad ones; reject beyond the score that GOOD_LOSS of the good exceed.
 
     None without good rows: then nothing is out of the ordinary.
     """
     stats, good = np.asarray(stats).reshape(-1, 5), np.asarray(good).astype(bool)
-    good = good & ~base_failed(stats)
-    if not good.any():
+    passed = ~base_failed(stats)
+    usual, bad = stats[passed & good], stats[passed & ~good]
+    if not len(usual):
         return None
-    forest = grow(stats[good])
-    forest.threshold = float(np.quantile(forest.anomaly(stats[good]), 1 - GOOD_LOSS))
+    forest = grow(np.concatenate([usual, bad[: int(np.ceil(BAD_SHARE * len(usual)))]]))
+    forest.threshold = float(np.quantile(forest.anomaly(usual), 1 - GOOD_LOSS))
     return forest
 
 

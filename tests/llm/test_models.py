@@ -11,6 +11,7 @@ import pytest
 from conftest import table_dir
 
 from lakeledger.llm import jobs, language_profiles, quality_ranking, rule_outliers, toxicity
+from lakeledger.llm.labelled import fold
 
 ODD = [None, "", " \n\t", "a", "ÅÄ", "123 456", "x" * 300_000, "same " * 2_000, "line\nline\nline"]
 
@@ -48,6 +49,22 @@ def test_quality_agrees_with_held_out_labels(spark):
     assert (judged["predicted"] == judged["quality"]).mean() > 0.95
 
 
+def test_toxic_texts_are_found_in_held_out_rows(spark):
+    path = table_dir("sf0.1")
+    scores = jobs.toxicity_scores(spark, path).filter("held_out")
+    judged = scores.join(spark.read.parquet(f"{path}/labels.parquet"), "doc_id").toPandas()
+    found = judged.groupby("toxic")["predicted"].mean()
+    assert found[1] > 0.7 and found[0] < 0.03
+
+
+def test_the_forest_rejects_bad_documents_that_pass_the_rules(spark):
+    path = table_dir("sf0.1")
+    labels = spark.read.parquet(f"{path}/labels.parquet").filter(fold("doc_id", 5) == 0)
+    judged = jobs.rule_verdicts(spark, path).filter("not base_failed").join(labels, "doc_id").toPandas()
+    kept = judged.groupby("quality")["kept"].mean()
+    assert kept[0] < 0.5 and kept[1] > 0.97
+
+
 def test_language_agrees_with_held_out_rows(spark):
     path = table_dir("sf0.01")
     found = jobs.document_languages(spark, path).filter("held_out")
