@@ -1,9 +1,10 @@
 """Shards of near-equal size through a fixed number of virtual slots.
 
 Records are hashed into thousands of slots that never change.  What changes is
-the map from slots to shards: it is stored under a version number, and a
-rebalancing stores the next version, in which as few slots as possible have
-moved.  Only slot sizes reach the driver, a table of fixed length.
+the map from slots to shards.  :func:`sharded` stores the first version of it;
+when records or shards have been added, :func:`rebalanced` reads the latest
+version and stores the next, in which few slots have moved.  Only slot
+sizes reach the driver, a table of fixed length.
 """
 
 from __future__ import annotations
@@ -37,9 +38,9 @@ def measured(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
 def edit_map(sizes: dict[int, int], shards: int, current: dict[int, int] | None = None) -> dict[int, int]:
     """A shard for each slot in ``sizes``, so that the shards' sizes come near each other.
 
-    Slots without a shard, the largest first, go to the smallest shard.  Then
-    slots move from the largest to the smallest shard
-    as long as that brings the two closer.
+    Slots without a shard, the largest first, go to the smallest shard; empty
+    ones are dealt in turn.  Then slots move from the largest to the smallest
+    shard as long as that brings the two closer.
     """
     current = current or {}
     held: list[dict[int, int]] = [{} for _ in range(shards)]
@@ -50,6 +51,9 @@ def edit_map(sizes: dict[int, int], shards: int, current: dict[int, int] | None
     heap = [(sum(h.values()), i) for i, h in enumerate(held)]
     heapq.heapify(heap)
     for slot in sorted(free, key=lambda s: (-sizes[s], s)):
+        if not sizes[slot]:
+            held[slot % shards][slot] = 0
+            continue
         total, i = heap[0]
         held[i][slot] = sizes[slot]
         heapq.heapreplace(heap, (total + sizes[slot], i))
@@ -75,9 +79,17 @@ def store_map(spark: SparkSession, slot_map: dict[int, int], folder: str, versio
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def slot_sizes(records: DataFrame) -> dict[int, int]:
+def latest_map(spark: SparkSession, folder: str) -> tuple[int, dict[int, int]]:
+    """Number and slots of the newest version in a folder."""
+    maps = spark.read.schema("virtual_slot int, shard int, version int").parquet(folder)
+    version = maps.agg(F.max("version")).first()[0]
+    return version, {r["virtual_slot"]: r["shard"] for r in maps.filter(F.col("version") == version).collect()}
+
+
+def slot_sizes(records: DataFrame, slots: int = SLOTS) -> dict[int, int]:
+    """Bytes of every slot, empty ones included, so that later records find a shard in any slot."""
     sizes = records.groupBy("virtual_slot").agg(F.sum("size").alias("size"))
-    return {r["virtual_slot"]: r["size"] for r in sizes.collect()}
+    return dict.fromkeys(range(slots), 0) | {r["virtual_slot"]: r["size"] for r in sizes.collect()}
 
 
 def placed(records: DataFrame, slot_map: DataFrame) -> DataFrame:
@@ -101,8 +113,20 @@ def placed(records: DataFrame, slot_map: DataFrame) -> DataFrame:
 def sharded(docs: DataFrame, shards: int, folder: str) -> DataFrame:
     """``doc_id, size, text_crc32, virtual_slot, shard, slot`` by a first map of near-equal bytes, stored in ``folder``.
 
-    An empty table has an empty map.
+    An empty table gets a map of empty slots and no rows.
     """
     records = settle(measured(docs), "shard-records")
     slot_map = store_map(docs.sparkSession, edit_map(slot_sizes(records), shards), folder, 1)
     return placed(records, slot_map)
+
+
+def rebalanced(docs: DataFrame, shards: int, folder: str) -> DataFrame:
+    """As :func:`sharded`, by the next version of the map that ``folder`` holds.
+
+    ``docs`` are all records, old and new.  With fewer ``shards`` than before,
+    the slots of those that close move to the others.
+    """
+    records = settle(measured(docs), "shard-records")
+    version, current = latest_map(docs.sparkSession, folder)
+    slot_map = edit_map(slot_sizes(records), shards, current)
+    return placed(records, store_map(docs.sparkSession, slot_map, folder, version + 1))

@@ -161,6 +161,24 @@ def test_shards_are_even_and_places_gapless(spark):
     assert sharding.sharded(spark.createDataFrame([], DOCS), 7, fresh_folder(spark, "slot-map")).count() == 0
 
 
+def test_added_records_and_shards_get_the_next_map(spark):
+    rng = random.Random(8)
+    docs = [(i, "x" * rng.randint(0, 900), "") for i in range(3_000)]
+    folder = fresh_folder(spark, "slot-map")
+    # The first records leave most slots empty.
+    first = sharding.sharded(spark.createDataFrame(docs[:500], DOCS), 4, folder).toPandas().set_index("doc_id")
+    assert set(sharding.latest_map(spark, folder)[1]) == set(range(sharding.SLOTS))
+    for shards in (4, 5, 3):
+        version, before = sharding.latest_map(spark, folder)
+        got = sharding.rebalanced(spark.createDataFrame(docs, DOCS), shards, folder).toPandas().set_index("doc_id")
+        sizes = got.groupby("shard")["size"].sum()
+        assert len(got) == 3_000 and len(sizes) == shards and sizes.max() - sizes.min() < 1_000
+        assert (got["virtual_slot"].loc[first.index] == first["virtual_slot"]).all()
+        assert sharding.latest_map(spark, folder)[0] == version + 1
+        moved = (got["shard"] != got["virtual_slot"].map(before)).mean()
+        assert moved < {4: 0.1, 5: 0.3, 3: 0.5}[shards]
+
+
 def test_rebalancing_moves_few_slots():
     sizes = {s: 100 + s % 7 for s in range(1_000)}
     first = sharding.edit_map(sizes, 10)
