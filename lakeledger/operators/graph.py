@@ -85,6 +85,40 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
 
 
+def first_reached(origins: DataFrame, transfers: DataFrame) -> DataFrame:
+    """``compte_id, atteint_le, origine``: when money from the origins could first be in each account.
+
+    ``origins`` has ``compte_id`` and a time ``le``; ``transfers`` has
+    ``source``, ``cible`` and ``le``.  A transfer carries money on if its source
+    was reached before it.  ``origine`` tells accounts whose own first time
+    counts from those reached by a transfer.
+
+    Each round follows the transfers of accounts whose time has just become
+    earlier, and of these only the ones that the later time had left out.  So
+    every transfer carries money once at most, however many rounds there are.
+    """
+    transfers = transfers.filter(F.col("source") != F.col("cible")).distinct()
+    transfers = settle(transfers.withColumnRenamed("source", "compte_id"), "transfers")
+    never = F.lit(None).cast("timestamp")
+    reached = origins.groupBy("compte_id").agg(F.min("le").alias("atteint_le"))
+    reached = reached.select("compte_id", "atteint_le", F.col("atteint_le").alias("propre"), never.alias("avant"), F.lit(True).alias("nouveau"))
+    reached = settle(reached, "reached")
+    while not (new := reached.filter("nouveau").select("compte_id", "atteint_le", "avant")).isEmpty():
+        followed = join_hot(transfers, new, "compte_id").filter("le > atteint_le AND (avant IS NULL OR le <= avant)")
+        arrivals = followed.groupBy(F.col("cible").alias("compte_id")).agg(F.min("le").alias("arrive"))
+        reached = settle(
+            reached.drop("avant", "nouveau").join(arrivals, "compte_id", "full").select(
+                "compte_id",
+                F.least("atteint_le", "arrive").alias("atteint_le"),
+                "propre",
+                F.col("atteint_le").alias("avant"),
+                F.coalesce(F.col("arrive") < F.col("atteint_le"), F.col("atteint_le").isNull()).alias("nouveau"),
+            ),
+            "reached",
+        )
+    return reached.select("compte_id", "atteint_le", F.col("propre").eqNullSafe(F.col("atteint_le")).alias("origine"))
+
+
 def transfer_rings(virements: DataFrame) -> DataFrame:
     """Accounts linked by transfers, grouped into networks with their size."""
     links = virements.filter(F.col("compte_source_id").isNotNull() & F.col("compte_destinataire_id").isNotNull())

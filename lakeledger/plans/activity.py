@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakeledger.operators import dashboards
+from lakeledger.operators import dashboards, graph
 from lakeledger.operators.dedup import dedup_by_key
 from lakeledger.operators.ledger import velocity_features_24h
 from lakeledger.plans import gold, silver
@@ -104,3 +105,34 @@ FROM ({silver.CLEAN_VIREMENTS_SQL})
 WHERE compte_source_id IS NOT NULL AND compte_destinataire_id IS NOT NULL AND date_virement IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY compte_source_id, compte_destinataire_id ORDER BY date_virement, virement_id) = 1
 """
+
+
+def suspicious_funds_trace(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts that money of suspicious transactions could have reached through completed transfers, and since when."""
+    lay = Layers(spark, source_dir)
+    suspicious = lay.raw("mouvements").filter("est_suspecte").select("compte_id", F.col("date_transaction").alias("le"))
+    transfers = lay.clean("virements").filter(F.col("statut") == "COMPLETEE").select(
+        F.col("compte_source_id").alias("source"),
+        F.col("compte_destinataire_id").alias("cible"),
+        F.col("date_virement").alias("le"),
+    )
+    return graph.first_reached(suspicious.dropna(), transfers.dropna())
+
+
+SUSPICIOUS_FUNDS_TRACE_SQL = f"""
+WITH RECURSIVE own AS (
+    SELECT compte_id, min(date_transaction) AS le FROM mouvements
+    WHERE est_suspecte AND compte_id IS NOT NULL AND date_transaction IS NOT NULL GROUP BY compte_id
+),
+transfers AS (
+    SELECT DISTINCT compte_source_id AS source, compte_destinataire_id AS cible, date_virement AS le
+    FROM ({silver.CLEAN_VIREMENTS_SQL}) WHERE statut = 'COMPLETEE'
+),
+reached AS (
+    SELECT compte_id, le FROM own
+    UNION SELECT t.cible, t.le FROM reached r JOIN transfers t ON t.source = r.compte_id AND t.le > r.le
+    WHERE t.cible IS NOT NULL
+)
+SELECT compte_id, min(r.le) AS atteint_le, coalesce(min(r.le) = any_value(own.le), false) AS origine
+FROM reached r LEFT JOIN own USING (compte_id) GROUP BY compte_id
+"""

@@ -21,6 +21,7 @@ from lakeledger.sources.lakehouse import Lakehouse
         (activity.client_cohort_retention, activity.CLIENT_COHORT_RETENTION_SQL),
         (activity.card_payment_velocity, activity.CARD_PAYMENT_VELOCITY_SQL),
         (activity.beneficiary_first_transfer, activity.BENEFICIARY_FIRST_TRANSFER_SQL),
+        (activity.suspicious_funds_trace, activity.SUSPICIOUS_FUNDS_TRACE_SQL),
         (audits.ledger_reconciliation, audits.LEDGER_RECONCILIATION_SQL),
         (refresh.run_build_and_test_gold, refresh.BUILD_AND_TEST_GOLD_SQL),
     ],

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 
 from conftest import table_dir
-from lakeledger.operators.graph import connected_components, transfer_rings
+from lakeledger.operators.graph import connected_components, first_reached, transfer_rings
 from lakeledger.plans import reports
 
 
@@ -47,6 +48,21 @@ def test_long_chain_converges(spark):
     assert got.count() == 300
 
 
+def test_money_is_followed_in_order_of_time(spark):
+    # Accounts and days are made up for the test.
+    def day(n):
+        return dt.datetime(2025, 1, n, tzinfo=dt.timezone.utc)
+
+    origins = [(1, day(2)), (1, day(9)), (8, day(20))]
+    # 5 is reached directly on day 12 and, through 2 and 3, on day 5; only then does its transfer of day 6 count.
+    moves = [(1, 5, 12), (1, 2, 3), (2, 3, 4), (3, 5, 5), (5, 6, 6), (5, 7, 13), (6, 8, 7), (1, 9, 2), (9, 4, 30), (7, 1, 14), (5, 5, 1)]
+    transfers = spark.createDataFrame([(a, b, day(n)) for a, b, n in moves * 2], "source bigint, cible bigint, le timestamp")
+    got = first_reached(spark.createDataFrame(origins, "compte_id bigint, le timestamp"), transfers)
+    found = {r.compte_id: (r.day, r.origine) for r in got.selectExpr("compte_id", "day(atteint_le) day", "origine").collect()}
+    assert found == {1: (2, True), 2: (3, False), 3: (4, False), 5: (5, False), 6: (6, False), 7: (13, False), 8: (7, False)}
+    assert first_reached(spark.createDataFrame([], "compte_id bigint, le timestamp"), transfers).count() == 0
+
+
 def test_transfer_rings_match_union_find(spark):
     path = table_dir("sf0.01")
     from lakeledger.plans.layers import Layers
