@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeledger.operators import history, integrity, models
+from lakeledger.operators import history, identity, integrity, models
 from lakeledger.operators.cleaning import mouvements_cleaner
 from lakeledger.operators.dedup import dedup_by_key
-from lakeledger.schemas import SOURCE_TABLES
+from lakeledger.schemas import SOURCE_TABLES, TITULAIRES
 from lakeledger.session import configure
 from lakeledger.sources.files import read_source
 from lakeledger.sources.lakehouse import Lakehouse, Version, settle
@@ -105,6 +105,63 @@ SELECT t AS table_name, b AS rows_before, d AS rows_deleted, b - d AS rows_after
 """
 
 
+# ---------------------------------------------------------------- clients recorded twice
+
+#: Tables whose rows belong to a client, and the column that counts them.
+OWNED = {
+    "comptes": "nb_comptes",
+    "credits": "nb_credits",
+    "mobile_banking": "nb_operations_mobiles",
+    "beneficiaires": "nb_beneficiaires",
+    "alertes_fraude": "nb_alertes",
+}
+
+
+def merge_duplicate_clients(spark: SparkSession, lake: Lakehouse, layer: str = "bronze") -> DataFrame:
+    """Merge stored clients with the same e-mail and move what they own to the one that stays.
+
+    Returns the merged clients with the number of rows that each stands for
+    and owns.  The clients are written last: a job that was stopped before
+    finds the same clients to merge when it is run again.  Tables are left
+    alone if no client is recorded twice.
+    """
+    configure(spark)
+    clients = lake.read(layer, "titulaires")
+    merged = settle(identity.merged_clients(clients), "merged-clients")
+    renamed = settle(identity.renamed_clients(clients, merged), "renamed-clients")
+    if not renamed.isEmpty():
+        for table in OWNED:
+            lake.write(identity.moved_to_merged(lake.read(layer, table), renamed), layer, table)
+        lake.write(merged.select(clients.columns), layer, "titulaires")
+    report = merged
+    for table, name in OWNED.items():
+        owned = lake.read(layer, table).groupBy("client_id").agg(F.count(F.lit(1)).alias(name))
+        report = report.join(owned, "client_id", "left")
+    return report.select(*merged.columns, *(F.coalesce(n, F.lit(0)).alias(n) for n in OWNED.values()))
+
+
+def run_merge_duplicate_clients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Copy the tables of clients to a new lakehouse and merge the clients there."""
+    lake = Lakehouse.fresh(spark)
+    for table in ("titulaires", *OWNED):
+        lake.write(read_source(spark, source_dir, table), "bronze", table)
+    return merge_duplicate_clients(spark, lake)
+
+
+_FIRST_VALUES = ", ".join(f"arg_min({c.name}, client_id) AS {c.name}" for c in TITULAIRES.extract_columns[1:])
+_OWNED_COUNTS = ", ".join(
+    f"(SELECT count(*) FROM {t} o JOIN named n ON o.client_id = n.client_id WHERE n.reste_id = m.client_id) AS {c}"
+    for t, c in OWNED.items()
+)
+# Reference SQL (DuckDB): clients grouped by e-mail, and what the clients of each group own.
+MERGE_DUPLICATE_CLIENTS_SQL = rf"""
+WITH keyed AS (SELECT *, nullif(lower(regexp_replace(email, '^\s+|\s+$', '', 'g')), '') AS k FROM titulaires),
+named AS (SELECT *, CASE WHEN k IS NULL THEN client_id ELSE min(client_id) OVER (PARTITION BY k) END AS reste_id FROM keyed),
+merged AS (SELECT reste_id AS client_id, {_FIRST_VALUES}, count(*) AS nb_fiches FROM named GROUP BY reste_id)
+SELECT m.*, {_OWNED_COUNTS} FROM merged m
+"""
+
+
 # ---------------------------------------------------------------- keyed updates
 
 
