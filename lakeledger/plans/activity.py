@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeledger.operators import dashboards, graph
+from lakeledger.operators import churn, dashboards, graph
 from lakeledger.operators.dedup import dedup_by_key
 from lakeledger.operators.ledger import velocity_features_24h
 from lakeledger.plans import gold, silver
@@ -107,6 +108,13 @@ QUALIFY row_number() OVER (PARTITION BY compte_source_id, compte_destinataire_id
 """
 
 
+def client_churn_scores(
+    spark: SparkSession, source_dir: str, at: dt.datetime = dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc)
+) -> DataFrame:
+    """Chance that each client active at a time makes no transaction in the next three months, and whether it was so."""
+    return churn.churn_scores(Layers(spark, source_dir).fact_transactions(), at)
+
+
 def suspicious_funds_trace(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accounts that money of suspicious transactions could have reached through completed transfers, and since when."""
     lay = Layers(spark, source_dir)
