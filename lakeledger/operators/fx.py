@@ -54,30 +54,16 @@ def fx_to_xof(fact: DataFrame, rates: DataFrame) -> DataFrame:
     """Every transaction in XOF: rate, rate date and converted amount (half-even cents)."""
     code = F.upper(F.trim(F.col("devise")))
     tx = fact.select("transaction_id", "devise", "montant", code.alias("code"), utc_date("date_transaction").alias("jour"))
-    foreign = tx.filter(F.col("code") != BASE)
-    calendar = daily_rates(rates, foreign.select("jour"))
+    calendar = daily_rates(rates, tx.select("jour"))
     n = calendar.count()
     calendar = F.broadcast(calendar) if n <= BROADCAST_MAX_ROWS else calendar
-    conv = foreign.join(calendar, ["code", "jour"], "left")
-    base_rows = tx.filter(F.col("code") == BASE).select(
+    # The calendar has no rate for the base currency itself, nor for a missing code.
+    base = F.col("code") == BASE
+    converted = F.when(base, F.col("montant")).otherwise(F.bround(F.col("montant") * F.col("taux"), 2))
+    return tx.join(calendar, ["code", "jour"], "left").select(
         "transaction_id",
         "devise",
-        F.lit(1).cast("decimal(15,6)").alias("taux"),
-        F.lit(None).cast("date").alias("date_taux"),
-        F.col("montant").cast("decimal(22,2)").alias("montant_xof"),
-    )
-    no_code = tx.filter(F.col("code").isNull()).select(
-        "transaction_id",
-        "devise",
-        F.lit(None).cast("decimal(15,6)").alias("taux"),
-        F.lit(None).cast("date").alias("date_taux"),
-        F.lit(None).cast("decimal(22,2)").alias("montant_xof"),
-    )
-    converted = conv.select(
-        "transaction_id",
-        "devise",
-        "taux",
+        F.when(base, F.lit(1)).otherwise(F.col("taux")).cast("decimal(15,6)").alias("taux"),
         "date_taux",
-        F.bround(F.col("montant") * F.col("taux"), 2).cast("decimal(22,2)").alias("montant_xof"),
+        converted.cast("decimal(22,2)").alias("montant_xof"),
     )
-    return base_rows.unionByName(converted).unionByName(no_code)
