@@ -20,6 +20,8 @@ from pyspark.sql import types as T
 
 #: Bytes of text in a shard; a longer text has a shard of its own.
 SHARD_BYTES = 8_000_000
+#: How shards are stored.  Writers and readers hold a group of rows in memory, by default 100 rows at least, so groups end by size after any row.
+SHARD_FILES = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
 
 
 def shard_type(documents: T.StructType, term: T.DataType) -> T.StructType:

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeledger.llm.count_matrix import row_sums, shard_row, shard_type, slices
+from lakeledger.llm.count_matrix import SHARD_FILES, row_sums, shard_row, shard_type, slices
 from lakeledger.operators.graph import join_hot
 from lakeledger.sources.lakehouse import settle
 
@@ -70,7 +70,7 @@ def document_terms(docs: DataFrame, text: str = "text") -> tuple[DataFrame, Data
     that share a hash, of which a corpus of a billion different words has none
     or two, have negative numbers of their own.
     """
-    shards = settle(word_shards(docs, text), "word-counts")
+    shards = settle(word_shards(docs, text), "word-counts", **SHARD_FILES)
     words = settle(shards.select(F.explode("terms").alias("term")).distinct(), "dictionary")
     hashed = words.select("term", word_hash(F.col("term")).alias("hash"))
     shared = [r["hash"] for r in hashed.groupBy("hash").count().filter("count > 1").collect()]

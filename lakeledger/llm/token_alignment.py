@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeledger.llm.byte_bpe import PATTERN, Codec
-from lakeledger.llm.count_matrix import row_sums, shard_row, shard_type, slices, with_facts
+from lakeledger.llm.count_matrix import SHARD_FILES, row_sums, shard_row, shard_type, slices, with_facts
 from lakeledger.sources.lakehouse import settle
 
 #: Bytes of the texts that are aligned together.
@@ -229,7 +229,7 @@ def aligned_tokens(docs: DataFrame, bpe_file: str, piece_file: str) -> DataFrame
     and empty texts, and those that a tokenizer changes, have zeros and an
     empty digest.  Every row gets a row, repeated ones too.
     """
-    shards = settle(pair_shards(docs, bpe_file, piece_file), "token-pairs")
+    shards = settle(pair_shards(docs, bpe_file, piece_file), "token-pairs", **SHARD_FILES)
     counted = with_facts(shards, settle(pair_counts(shards), "pair-counts"), ["n", "best"])
 
     @F.pandas_udf("array<struct<n_best:bigint,count_sum:bigint>>")

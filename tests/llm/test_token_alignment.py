@@ -7,11 +7,15 @@ import random
 from collections import Counter
 from itertools import accumulate
 
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lakeledger.llm import count_matrix, token_alignment
+from lakeledger.llm.count_matrix import SHARD_FILES
+from lakeledger.sources import settle
 
 DOCS = "doc_id bigint, text string, n_a string"
 
@@ -111,3 +115,12 @@ def test_odd_rows(spark):
     assert len(got) == 3 and len({tuple(r)[1:] for r in got}) == 1
     assert token_alignment.aligned_tokens(spark.createDataFrame([], DOCS), *files).count() == 0
     assert len(token_alignment.Tokenizers(*files).encode([b" " * 2_000_000])[0][0]) > 0
+
+
+def test_stored_shards_are_read_a_few_at_a_time(spark):
+    cells = F.transform(F.sequence(F.lit(1), F.lit(2_000_000)), lambda x: F.hash(x, "shard"))
+    shards = spark.range(12).select(F.col("id").alias("shard")).coalesce(1).select("shard", cells.alias("columns"))
+    (path,) = settle(shards, "shards", **SHARD_FILES).inputFiles()
+    stored = pq.ParquetFile(path.removeprefix("file://")).metadata
+    assert stored.num_rows == 12
+    assert max(stored.row_group(i).num_rows for i in range(stored.num_row_groups)) <= 4
