@@ -26,7 +26,6 @@ def train_and_store(spark: SparkSession, source_dir: str, model_path: str) -> tu
     """Fit on rows before the split date, save the model and its default threshold, return it with the held-out rows."""
     fact = Layers(spark, source_dir).fact_transactions()
     train_rows, held_out = fraud.split(fact)
-    train_rows = settle(train_rows, "training-rows")
     model = fraud.pipeline().fit(train_rows)
     model.write().overwrite().save(model_path)
     seuil = fraud.highest_reached(settle(fraud.score(model, train_rows), "training-scores"), ALERTED)

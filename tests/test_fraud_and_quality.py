@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from conftest import table_dir
+from lakeledger.operators import fraud as fraud_model
 from lakeledger.plans import fraud, refresh, reports
 from lakeledger.plans.layers import Layers
 
@@ -34,6 +35,52 @@ def test_held_out_scores(spark):
     assert brute_force_auc([(r["score"], labels[r["transaction_id"]]) for r in got]) >= 0.70
 
 
+def test_features_follow_the_account_and_need_one_shuffle_of_the_transactions(spark):
+    # Ids in several ranges, some rows without an account.
+    ids = [i * fraud_model.ID_RANGE // 3 + i % 2 for i in range(40)]
+    rows = [(t, None if i % 7 == 0 else i % 3, float(i + 1)) for i, t in enumerate(ids)]
+    fact = spark.createDataFrame(rows, "transaction_id bigint, compte_id bigint, amount double").select(
+        "transaction_id",
+        "compte_id",
+        F.col("amount").cast("decimal(15,2)").alias("montant"),
+        F.lit(None).cast("bigint").alias("client_id"),
+        F.lit(SPLIT).alias("date_transaction"),
+        F.lit(SPLIT).alias("ingestion_date"),
+        F.lit(True).alias("est_suspecte"),
+        F.lit("x").alias("description"),
+        F.lit(1).alias("frais"),
+        *(F.lit("x").alias(c) for c in fraud_model.CATEGORICAL),
+    )
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = fraud_model.features(fact)
+        assert "hashpartitioning(transaction_id" not in found._jdf.queryExecution().executedPlan().toString()
+        got = {r.transaction_id: (r.prior_n, r.prior_mean, r.amount_vs_prior) for r in found.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert len(got) == len(rows)
+    for t, account, amount in rows:
+        earlier = [m for u, a, m in rows if a == account and a is not None and u < t]
+        mean = sum(earlier) / len(earlier) if earlier else 0
+        assert got[t] == (len(earlier), mean, amount / mean if earlier else 1)
+
+
+def test_threshold_is_exact_after_few_passes(spark):
+    scores = spark.range(50_000).select((F.col("id") * 7919 % 50_000 / 50_000).alias("score")).persist()
+    ranked = sorted((r.score for r in scores.collect()), reverse=True)
+    spark.sparkContext.setJobGroup("threshold", "")
+    try:
+        for share in (0.01, 0.5, 1.0):
+            assert fraud_model.highest_reached(scores, share) == ranked[round(share * 50_000) - 1]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        scores.unpersist()
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("threshold")) < 60
+    same = spark.range(100).select(F.lit(0.25).alias("score"))
+    assert fraud_model.highest_reached(same, 0.01) == 0.25
+
+
 def test_quality_gate_withholds_silver(spark):
     path = table_dir("sf0.01")
     gate = {r["table_name"]: r for r in refresh.run_quality_gate(spark, path).collect()}
