@@ -50,7 +50,7 @@ def _level(score):
 
 
 def scored_transactions(spark: SparkSession, root: str, model: PipelineModel, store: Step) -> Step:
-    """A stream step that scores cleaned transactions and hands them to ``store`` with their ``score``.
+    """A stream step that scores cleaned transactions and hands what an alert needs of them to ``store``, with their ``score``.
 
     Accounts' totals are kept from batch to batch, so no batch reads their earlier transactions again.
     """
@@ -58,7 +58,7 @@ def scored_transactions(spark: SparkSession, root: str, model: PipelineModel, st
 
     def process(cleaned: DataFrame, batch_id: int) -> None:
         rows = fraud.features(cleaned.withColumn("est_suspecte", F.lit(None).cast("boolean")), totals.before(batch_id))
-        store(cleaned.join(fraud.score(model, rows), "transaction_id"), batch_id)
+        store(fraud.score(model, rows, "compte_id", "client_id", "montant", "date_transaction"), batch_id)
         totals.add(fraud.account_totals(cleaned), batch_id)
 
     return process
